@@ -15,12 +15,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans import reports
-from tripmart.plans.build import StarBuild, build_star, load_star, run_timestamp
+from tripmart.plans import analysis, reports
+from tripmart.plans.build import StarBuild, build_star, load_star, run_timestamp, store_silver
+from tripmart.plans.ingest import ingest_trip_feed, ingest_zone_lookup
+from tripmart.plans.quality import BRONZE_SPECS, bronze_checks, bronze_suite, silver_suite
+from tripmart.plans.staging import stage_zones as stage_zones_of
 from tripmart.plans.star import Star
+from tripmart.plans.star import dim_pu_zones as dim_pu_zones_of
 from tripmart.sources import fs
+from tripmart.sources.export import export_partitioned, read_export
+from tripmart.sources.listing import FEED_SLUGS, discover_links_by_suffix, discover_links_by_title, trip_file_links
+from tripmart.sources.readers import load_parquet_files
 from tripmart.sources.store import TableStore, new_store
 
+# Raw id columns held as bigint whatever type a delivery used.
+TRIP_ID_CASTS = {
+    "vendorid": "bigint",
+    "passenger_count": "bigint",
+    "ratecodeid": "bigint",
+    "pulocationid": "bigint",
+    "dolocationid": "bigint",
+    "payment_type": "bigint",
+}
+
 YELLOW = "yellow_trips"
 GREEN = "green_trips"
 YELLOW_REVISED = "yellow_trips_revised"
@@ -62,8 +79,16 @@ def star_store(spark: SparkSession, data_dir: str) -> TableStore:
     return store
 
 
+_LOADED: dict[str, Star] = {}
+
+
 def star(spark: SparkSession, data_dir: str) -> Star:
-    return load_star(star_store(spark, data_dir))
+    """The stored star of ``data_dir``, loaded once per store."""
+    store = star_store(spark, data_dir)
+    loaded = _LOADED.get(store.root)
+    if loaded is None:
+        loaded = _LOADED[store.root] = load_star(store)
+    return loaded
 
 
 def fresh_build(spark: SparkSession, data_dir: str, export: bool = False) -> tuple[TableStore, StarBuild]:
@@ -189,3 +214,347 @@ def approx_distinct_zone_pairs_by_month(spark: SparkSession, data_dir: str) -> D
 
 def approx_heavy_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.heavy_pickup_zones(star(spark, data_dir))
+
+
+# --- staging and the star's tables ----------------------------------------------------
+
+
+def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips of both feeds, as stored by the star build."""
+    return star_store(spark, data_dir).read("staging", "stg_taxi_trips")
+
+
+def stage_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star_store(spark, data_dir).read("staging", "stg_taxi_zones")
+
+
+def _silver(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return star_store(spark, data_dir).read("silver", name)
+
+
+def dim_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "dim_vendors")
+
+
+def dim_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "dim_services")
+
+
+def dim_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "dim_payments")
+
+
+def dim_ratecodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "dim_ratecodes")
+
+
+def dim_pu_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "dim_pu_zones")
+
+
+def dim_do_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "dim_do_zones")
+
+
+def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "dim_calendar")
+
+
+def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _silver(spark, data_dir, "fat_trips")
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full build into a fresh store, exported; returns the stored fact."""
+    _, built = fresh_build(spark, data_dir, export=True)
+    return built.star.fact
+
+
+def export_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the eight silver tables of a fresh build; one row per partition written."""
+    _, built = fresh_build(spark, data_dir, export=True)
+    return built.exports
+
+
+def check_silver_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 22 silver checks on the built star."""
+    return silver_suite(star(spark, data_dir).tables)
+
+
+# --- bronze -------------------------------------------------------------------------
+
+
+def feed_mirror(data_dir: str, table: str):
+    """Locate published files in a folder that keeps each feed's selected files as one table."""
+    path = table_path(data_dir, table)
+
+    def locate(url: str) -> str:
+        return path
+
+    return locate
+
+
+def _ingest_feed(spark: SparkSession, data_dir: str, feed: str, store: TableStore | None = None, export=True):
+    store = store or new_store(spark, "bronze")
+    table = YELLOW if feed == "yellow" else GREEN
+    return ingest_trip_feed(
+        store,
+        read_table(spark, data_dir, LISTING),
+        feed,
+        feed_mirror(data_dir, table),
+        export_root=fs.join(store.root, "export") if export else None,
+    )
+
+
+def _ingest_zones(spark: SparkSession, data_dir: str, store: TableStore, export=True, table: str = ZONES, refresh=False):
+    return ingest_zone_lookup(
+        store,
+        read_table(spark, data_dir, LISTING),
+        feed_mirror(data_dir, table),
+        refresh=refresh,
+        export_root=fs.join(store.root, "export") if export else None,
+        run_ts=run_timestamp(),
+    )
+
+
+def ingest_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_feed(spark, data_dir, "yellow").table
+
+
+def ingest_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_feed(spark, data_dir, "green").table
+
+
+def ingest_taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest_zones(spark, data_dir, new_store(spark, "bronze")).table
+
+
+def profile_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema, name, rows and columns of the three bronze tables after a load."""
+    store = new_store(spark, "bronze")
+    yellow = _ingest_feed(spark, data_dir, "yellow", store, export=False)
+    green = _ingest_feed(spark, data_dir, "green", store, export=False)
+    zones = _ingest_zones(spark, data_dir, store, export=False)
+    return yellow.profile.unionByName(green.profile).unionByName(zones.profile)
+
+
+def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten rows of the loaded yellow trips table."""
+    return _ingest_feed(spark, data_dir, "yellow", export=False).preview
+
+
+def check_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve bronze checks. Bronze tables hold their input rows unchanged,
+    so the checks read the raw tables directly."""
+    return bronze_suite(
+        {
+            "green": read_table(spark, data_dir, GREEN),
+            "yellow": read_table(spark, data_dir, YELLOW),
+            "zones": read_table(spark, data_dir, ZONES),
+        }
+    )
+
+
+def check_zone_lookup_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze zone checks plus id uniqueness on the new lookup delivery."""
+    return bronze_checks(read_table(spark, data_dir, ZONES_UPDATE), BRONZE_SPECS["zones"], unique=True)
+
+
+def load_zone_lookup_once(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """Load the first lookup, then the update; the update lands only with ``refresh``."""
+    store = new_store(spark, "bronze")
+    ingest_zone_lookup(store, None, feed_mirror(data_dir, ZONES))
+    return ingest_zone_lookup(store, None, feed_mirror(data_dir, ZONES_UPDATE), refresh=refresh).table
+
+
+def load_drifting_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both yellow deliveries as one bronze table, drift in type and case resolved."""
+    store = new_store(spark, "bronze")
+    raw = load_parquet_files(
+        spark,
+        [table_path(data_dir, YELLOW), table_path(data_dir, YELLOW_REVISED)],
+        casts=TRIP_ID_CASTS,
+        lower_names=True,
+    )
+    return store.replace(raw, "bronze", "raw_yellow_taxi_trip_records")
+
+
+def export_trips_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export raw yellow trips by pickup year and month; read every row back."""
+    store = new_store(spark, "export")
+    path = fs.join(store.root, "raw_yellow_taxi_trip_records")
+    yellow = read_table(spark, data_dir, YELLOW)
+    export_partitioned(yellow, path, ts="tpep_pickup_datetime")
+    return read_export(spark, path)
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.feed_schema_drift(
+        spark, read_table(spark, data_dir, YELLOW), read_table(spark, data_dir, YELLOW_REVISED)
+    )
+
+
+def repeated_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.repeated_rows(
+        {
+            "yellow_trips": read_table(spark, data_dir, YELLOW),
+            "green_trips": read_table(spark, data_dir, GREEN),
+            "yellow_trips_revised": read_table(spark, data_dir, YELLOW_REVISED),
+        }
+    )
+
+
+def stray_pickup_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.stray_pickup_years(
+        {
+            "yellow": (read_table(spark, data_dir, YELLOW), "tpep_pickup_datetime"),
+            "green": (read_table(spark, data_dir, GREEN), "lpep_pickup_datetime"),
+        }
+    )
+
+
+def trip_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.trip_anomaly_counts(stage_trips(spark, data_dir))
+
+
+def fact_excluded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.fact_excluded_trips(stage_trips(spark, data_dir), read_table(spark, data_dir, ZONES))
+
+
+def reversal_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.reversal_key_groups(fact_trips(spark, data_dir))
+
+
+# --- listing page --------------------------------------------------------------------
+
+
+def discover_trip_file_links(spark: SparkSession, data_dir: str, slug: str = FEED_SLUGS["yellow"]) -> DataFrame:
+    return discover_links_by_title(read_table(spark, data_dir, LISTING), slug)
+
+
+def discover_zone_lookup_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discover_links_by_suffix(read_table(spark, data_dir, LISTING))
+
+
+def select_trip_files_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_file_links(read_table(spark, data_dir, LISTING), 2023, 2024)
+
+
+# --- the scheduled job and its reruns -----------------------------------------------
+
+
+def etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both feeds and the zones, build the star on a fresh store, export
+    everything, and return the 34 check results (bronze first)."""
+    store = new_store(spark, "etl")
+    yellow = _ingest_feed(spark, data_dir, "yellow", store)
+    green = _ingest_feed(spark, data_dir, "green", store)
+    zones = _ingest_zones(spark, data_dir, store)
+    built = build_star(
+        store, yellow.table, green.table, zones.table, run_timestamp(), export_root=fs.join(store.root, "export")
+    )
+    bronze = green.checks.unionByName(yellow.checks).unionByName(zones.checks)
+    return bronze.unionByName(built.checks)
+
+
+def _revised_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, YELLOW_REVISED)
+
+
+def _two_runs(
+    spark: SparkSession,
+    data_dir: str,
+    zones_second: str = ZONES,
+    progress=None,
+    store: TableStore | None = None,
+) -> tuple[TableStore, StarBuild]:
+    """Run 1: full build. Run 2: the revised yellow delivery with green,
+    every silver table upserted by its key."""
+    if store is None:
+        store = new_store(spark, "refresh")
+        build_star(
+            store,
+            read_table(spark, data_dir, YELLOW),
+            read_table(spark, data_dir, GREEN),
+            read_table(spark, data_dir, ZONES),
+            run_timestamp(),
+        )
+    zones = read_table(spark, data_dir, zones_second)
+    built = build_star(
+        store,
+        _revised_yellow(spark, data_dir),
+        read_table(spark, data_dir, GREEN),
+        zones,
+        run_timestamp(),
+        incremental=True,
+        export_root=fs.join(store.root, "export"),
+        progress=progress,
+    )
+    return store, built
+
+
+def refresh_star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact after a full build and an incremental rerun on the revised delivery."""
+    _, built = _two_runs(spark, data_dir)
+    return built.star.fact
+
+
+class StopRun(Exception):
+    """Raised to stop a build part way."""
+
+
+def resume_etl_after_stop(spark: SparkSession, data_dir: str, stop_after: str = "dim_ratecodes") -> DataFrame:
+    """Stop the incremental rerun after ``stop_after`` is stored, start it again,
+    and return the fact once the restarted run completes."""
+    store = new_store(spark, "resume")
+    build_star(
+        store,
+        read_table(spark, data_dir, YELLOW),
+        read_table(spark, data_dir, GREEN),
+        read_table(spark, data_dir, ZONES),
+        run_timestamp(),
+    )
+
+    def stop(name: str) -> None:
+        if name == stop_after:
+            raise StopRun(name)
+
+    try:
+        _two_runs(spark, data_dir, progress=stop, store=store)
+    except StopRun:
+        pass
+    _, built = _two_runs(spark, data_dir, store=store)
+    return built.star.fact
+
+
+AUDIT_COLUMNS = ("created_at", "loaded_at")
+
+
+def upsert_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the fact of the revised delivery into the stored fact by trip key."""
+    stored_store, _ = fresh_build(spark, data_dir)
+    batch_store = new_store(spark, "batch")
+    batch = build_star(
+        batch_store, _revised_yellow(spark, data_dir), None, read_table(spark, data_dir, ZONES), run_timestamp()
+    ).star.fact
+    merged = store_silver(stored_store, batch, "fat_trips", incremental=True)
+    return merged.drop(*AUDIT_COLUMNS)
+
+
+def upsert_zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the pickup-zone dimension rebuilt from the updated lookup by location id."""
+    store = star_store(spark, data_dir)
+    staged = store.read("staging", "stg_taxi_trips")
+    run_ts = run_timestamp()
+    work = new_store(spark, "zones")
+    work.replace(store.read("silver", "dim_pu_zones"), "silver", "dim_pu_zones")
+    batch = dim_pu_zones_of(stage_zones_of(read_table(spark, data_dir, ZONES_UPDATE), run_ts), staged, run_ts)
+    merged = work.upsert(batch, "silver", "dim_pu_zones", "pu_location_id")
+    return merged.drop(*AUDIT_COLUMNS)
+
+
+def orphan_zone_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose zone key left the zone dimension after a lookup update."""
+    _, built = _two_runs(spark, data_dir, zones_second=ZONES_UPDATE)
+    s = built.star
+    return analysis.orphan_zone_facts(s.fact, s.dims["dim_pu_zones"], s.dims["dim_do_zones"])

@@ -17,11 +17,13 @@ started again ends in the same state as one uninterrupted build.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.relational import upsert_by_key
 from tripmart.plans.quality import all_passed, silver_suite, silver_table_checks
 from tripmart.plans.staging import stage_trips, stage_zones
 from tripmart.plans.star import (
@@ -76,8 +78,6 @@ def store_silver(store: TableStore, df: DataFrame, name: str, incremental: bool)
         stored = store.read_or_none("silver", name)
         if stored is None:
             return store.replace(df, "silver", name)
-        from tripmart.operators.relational import upsert_by_key
-
         merged = upsert_by_key(
             stored.withColumn(FACT_UPSERT_SCOPE, F.date_trunc("month", "pickup_datetime")),
             scoped,
@@ -125,22 +125,31 @@ def build_star(
     run_ts: _dt.datetime | None = None,
     incremental: bool = False,
     export_root: str | None = None,
+    progress: Callable[[str], None] | None = None,
 ) -> StarBuild:
-    """Stage, build the dimensions, check them, build the fact, export."""
+    """Stage, build the dimensions, check them, build the fact, export.
+
+    ``progress`` is called with each table's name once it is stored, for
+    logging or for stopping a run at a chosen point.
+    """
     run_ts = run_ts or run_timestamp()
+    done = progress or (lambda name: None)
     staged = store.replace(stage_trips(yellow, green, run_ts), "staging", "stg_taxi_trips")
+    done("stg_taxi_trips")
     staged_zones = store.replace(stage_zones(zones, run_ts), "staging", "stg_taxi_zones")
+    done("stg_taxi_zones")
 
-    dims = {
-        name: store_silver(store, df, name, incremental)
-        for name, df in build_dimensions(staged, staged_zones, run_ts).items()
-    }
+    dims = {}
+    for name, df in build_dimensions(staged, staged_zones, run_ts).items():
+        dims[name] = store_silver(store, df, name, incremental)
+        done(name)
     dim_rows = {name: df.count() for name, df in dims.items()}
 
     dim_checks = silver_suite(dims)
     rebuilt = all_passed(dim_checks)
     if rebuilt:
         fact = store_silver(store, fact_trips(staged, dims, run_ts, dim_rows), "fat_trips", incremental)
+        done("fat_trips")
     else:
         fact = store.read_or_none("silver", "fat_trips")
         if fact is None:
