@@ -29,6 +29,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sf0001(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
