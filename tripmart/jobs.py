@@ -558,3 +558,8 @@ def orphan_zone_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, built = _two_runs(spark, data_dir, zones_second=ZONES_UPDATE)
     s = built.star
     return analysis.orphan_zone_facts(s.fact, s.dims["dim_pu_zones"], s.dims["dim_do_zones"])
+
+
+def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All thirteen dashboard reports of the default slice, from one pass over the fact."""
+    return reports.report_bundle(star(spark, data_dir))

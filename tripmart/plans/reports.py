@@ -87,6 +87,7 @@ def _partial(measures: Sequence[Measure]) -> list[Column]:
 
 
 def _final(measures: Sequence[Measure]) -> list[Column]:
+    """Combine the partial columns of ``_partial`` into the measures."""
     out = []
     for m in measures:
         if m.kind == "count":
@@ -160,10 +161,6 @@ def trip_totals(star: Star, sl: Slice = ALL) -> DataFrame:
     )
 
 
-def _month_name(year: str = "year", month: str = "month") -> Column:
-    return F.date_format(F.make_date(F.col(year).cast("int"), F.col(month).cast("int"), F.lit(1)), "MMMM")
-
-
 def trips_by_month(star: Star, sl: Slice = ALL) -> DataFrame:
     """Trips per (year, month) of pickup, listed in calendar order."""
     agg = by_calendar(star, slice_trips(star, sl), ["year", "month", "month_name"], [COUNT])
@@ -438,3 +435,128 @@ def heavy_pickup_zones(star: Star, sl: Slice = ALL, min_share: float = 0.02) ->
         .where(F.col("total_trips") >= F.col("n") * F.lit(min_share))
         .select(F.col("zone").alias("pickup_zone"), F.col("total_trips").alias("est_trips"))
     )
+
+
+# --- all dashboard reports in one pass ---------------------------------------------
+
+_BUNDLE_MEASURES = [
+    COUNT,
+    Measure("total_amount", "sum", "total_amount"),
+    Measure("total_extra", "sum", "extra"),
+    Measure("total_passenger", "sum", "passenger_count"),
+    Measure("avg_trip_duration", "avg", "duration_trip"),
+    Measure("avg_fare", "avg", "fare_amount"),
+    Measure("avg_total_passenger", "avg", "passenger_count"),
+    Measure("avg_trip_distance", "avg", "trip_distance_km"),
+    Measure("avg_total_amount", "avg", "total_amount"),
+]
+
+# Grouping sets of the bundle: every dashboard report regroups one of them.
+_BUNDLE_SETS = {
+    "date_service": ("date", "service_key"),
+    "vendor": ("vendor_key",),
+    "payment": ("payment_key",),
+    "ratecode": ("ratecode_key",),
+    "pu_zone": ("pu_zone_key",),
+    "do_zone": ("do_zone_key",),
+    "all": (),
+}
+
+BUNDLE_COLUMNS = ("report", "year", "quarter", "month", "day_of_week", "label", "measure", "value")
+
+
+def report_bundle(star: Star, sl: Slice = ALL, k: int = 5) -> DataFrame:
+    """The thirteen dashboard reports from a single scan of the fact.
+
+    One grouping-sets aggregate reduces the fact to per-date-and-service,
+    per-key and total partial measures; that small result is checkpointed to
+    the session's checkpoint folder and every report is derived from it.
+    Output is long: one row per report, group and measure.
+    """
+    cols = ["date", "service_key", "vendor_key", "payment_key", "ratecode_key", "pu_zone_key", "do_zone_key"]
+    fact = slice_trips(star, sl).withColumn("date", F.col("pickup_datetime").cast("date"))
+    sets = [[F.col(c) for c in s] for s in _BUNDLE_SETS.values()]
+    agg = fact.groupingSets(sets, *[F.col(c) for c in cols]).agg(
+        *_partial(_BUNDLE_MEASURES), F.grouping_id().alias("gid")
+    )
+    gids = {}
+    for name, s in _BUNDLE_SETS.items():
+        gids[name] = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in s)
+    agg = agg.checkpoint()
+
+    def part(name: str) -> DataFrame:
+        return agg.where(F.col("gid") == gids[name])
+
+    cal = star.dim("dim_calendar", "date", "year", "quarter", "month", "month_name", "day_of_week", "day_of_week_name")
+    by_date = part("date_service").join(cal, "date")
+    services = star.dim("dim_services", "service_key", "service_desc", distinct=True)
+
+    def regroup(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+        return df.groupBy(*keys).agg(*_final(measures))
+
+    def labelled(name: str, dim: str, key: str, label: str, how: str = "left") -> DataFrame:
+        return part(name).join(star.dim(dim, key, label, distinct=True), key, how).withColumnRenamed(label, "label")
+
+    def emit(report: str, df: DataFrame, measures: Sequence[str], **keys: Column) -> DataFrame:
+        key_cols = {c: keys.get(c, F.lit(None)) for c in ("year", "quarter", "month", "day_of_week", "label")}
+        pairs = F.array(
+            *[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
+        )
+        return df.select(
+            F.lit(report).alias("report"),
+            key_cols["year"].cast("long").alias("year"),
+            key_cols["quarter"].cast("long").alias("quarter"),
+            key_cols["month"].cast("long").alias("month"),
+            key_cols["day_of_week"].cast("long").alias("day_of_week"),
+            key_cols["label"].cast("string").alias("label"),
+            F.inline(pairs),
+        )
+
+    totals = regroup(part("all"), [], _BUNDLE_MEASURES)
+    by_month = regroup(by_date, ["year", "month", "month_name"], [COUNT])
+    by_weekday = regroup(by_date, ["day_of_week", "day_of_week_name"], [COUNT, Measure("avg_trip_duration", "avg", None)])
+    by_quarter = regroup(by_date, ["year", "quarter"], [Measure("avg_trip_distance", "avg", None)])
+    by_year = regroup(by_date, ["year"], [Measure("total_amount", "sum", None)])
+    by_service_month = regroup(
+        by_date.join(services, "service_key"), ["service_desc", "year", "month", "month_name"], [COUNT]
+    )
+    by_vendor = regroup(labelled("vendor", "dim_vendors", "vendor_key", "vendor_desc", "inner"), ["label"], [COUNT])
+    by_service = regroup(
+        part("date_service").join(services, "service_key").withColumnRenamed("service_desc", "label"),
+        ["label"],
+        [Measure("total_extra", "sum", None)],
+    )
+    by_payment = regroup(labelled("payment", "dim_payments", "payment_key", "payment_desc"), ["label"], [COUNT])
+    by_ratecode = regroup(
+        labelled("ratecode", "dim_ratecodes", "ratecode_key", "ratecode_desc"),
+        ["label"],
+        [Measure("avg_total_amount", "avg", None)],
+    )
+    top_pu = top_k(regroup(labelled("pu_zone", "dim_pu_zones", "pu_zone_key", "zone"), ["label"], [COUNT]),
+                   "total_trips", "label", k)
+    top_do = top_k(regroup(labelled("do_zone", "dim_do_zones", "do_zone_key", "zone"), ["label"], [COUNT]),
+                   "total_trips", "label", k)
+    ym = year_month_label("year", "month_name")
+    parts = [
+        emit("trip_totals", totals, [m.name for m in _BUNDLE_MEASURES if m.name not in ("total_extra", "avg_total_amount")]),
+        emit("trips_by_month", by_month, ["total_trips"], year=F.col("year"), month=F.col("month"), label=ym),
+        emit("trips_by_weekday", by_weekday, ["total_trips"], day_of_week=F.col("day_of_week"),
+             label=F.col("day_of_week_name")),
+        emit("trips_by_vendor", by_vendor, ["total_trips"], label=F.col("label")),
+        emit("extra_by_service", by_service, ["total_extra"], label=F.col("label")),
+        emit("avg_duration_by_weekday", by_weekday.withColumn("avg_trip_duration", round_measure("avg_trip_duration")),
+             ["avg_trip_duration"], day_of_week=F.col("day_of_week"), label=F.col("day_of_week_name")),
+        emit("avg_distance_by_quarter", by_quarter.withColumn("avg_trip_distance", round_measure("avg_trip_distance")),
+             ["avg_trip_distance"], year=F.col("year"), quarter=F.col("quarter")),
+        emit("trips_by_payment", by_payment, ["total_trips"], label=F.col("label")),
+        emit("avg_amount_by_ratecode", by_ratecode, ["avg_total_amount"], label=F.col("label")),
+        emit("amount_by_year", by_year, ["total_amount"], year=F.col("year")),
+        emit("top_pickup_zones", top_pu, ["total_trips"], label=F.col("label")),
+        emit("top_dropoff_zones", top_do, ["total_trips"], label=F.col("label")),
+        emit("trips_by_service_month", by_service_month, ["total_trips"], year=F.col("year"), month=F.col("month"),
+             label=F.concat_ws(" ", F.col("service_desc"), ym)),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
