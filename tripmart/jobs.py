@@ -27,6 +27,14 @@ from tripmart.sources.export import export_partitioned, read_export
 from tripmart.sources.listing import FEED_SLUGS, discover_links_by_suffix, discover_links_by_title, trip_file_links
 from tripmart.sources.readers import load_parquet_files
 from tripmart.sources.store import TableStore, new_store
+from tripmart.streaming.fact_stream import run_fact_upsert_stream
+from tripmart.streaming.staging_stream import (
+    StreamPaths,
+    monthly_counts_table,
+    run_bronze_counts_stream,
+    run_staging_stream,
+    staged_stream_table,
+)
 
 # Raw id columns held as bigint whatever type a delivery used.
 TRIP_ID_CASTS = {
@@ -563,3 +571,39 @@ def orphan_zone_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All thirteen dashboard reports of the default slice, from one pass over the fact."""
     return reports.report_bundle(star(spark, data_dir))
+
+
+# --- streaming -------------------------------------------------------------------------
+
+
+def _stream_sources(data_dir: str) -> dict[str, str]:
+    return {"yellow": table_path(data_dir, YELLOW), "green": table_path(data_dir, GREEN)}
+
+
+def stream_stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage both feeds as streams; the staged rows once the files are consumed."""
+    paths = StreamPaths.under(new_store(spark, "stream").root)
+    run_staging_stream(spark, _stream_sources(data_dir), paths)
+    return staged_stream_table(spark, paths)
+
+
+def stream_monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running staged-trip counts per service and pickup month, kept by the stream."""
+    paths = StreamPaths.under(new_store(spark, "stream").root)
+    run_staging_stream(spark, _stream_sources(data_dir), paths, counts=True)
+    return monthly_counts_table(spark, paths)
+
+
+def stream_bronze_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw row, NULL-vendor and NULL-pickup counts per feed, kept by a stream."""
+    root = new_store(spark, "stream").root
+    counts = run_bronze_counts_stream(spark, _stream_sources(data_dir), fs.join(root, "_checkpoints"), root)
+    return counts.select("feed", "rows", "null_vendor_rows", "null_pickup_rows")
+
+
+def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, then upsert the revised yellow delivery into it as a stream."""
+    store = new_store(spark, "stream")
+    zones = read_table(spark, data_dir, ZONES)
+    build_star(store, read_table(spark, data_dir, YELLOW), read_table(spark, data_dir, GREEN), zones, run_timestamp())
+    return run_fact_upsert_stream(spark, table_path(data_dir, YELLOW_REVISED), store, zones)

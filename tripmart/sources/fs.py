@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _jvm_fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path``; empty when it is absent."""
     fs, p, _ = _jvm_fs(spark, path)
