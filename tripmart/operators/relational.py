@@ -120,4 +120,4 @@ def upsert_by_key(
         kept = outside.unionByName(inside.join(batch_keys, key, "left_anti"))
     else:
         kept = target.join(batch_keys, key, "left_anti")
-    return kept.unionByName(batch)
+    return kept.select(*target.columns).unionByName(batch.select(*target.columns))
