@@ -22,16 +22,19 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    def part(v):
+        if isinstance(v, float):
+            v = round(v, 6)
+        return (v is None, str(type(v)), v if v is not None else 0)
+
+    return tuple(part(v) for v in row)
 
 
 def rows_of_spark(df):

@@ -111,6 +111,9 @@ def upsert_by_key(
     in the key join; the rest are passed through untouched.
     """
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    # Few keys are broadcast; many are shuffled, where the adaptive planner
+    # splits the partition of a stored key that holds a large share of rows.
+    batch_keys = broadcast_if_small(batch_keys)
     if scope:
         # The touched scopes are few (for trips, calendar months); Spark's
         # adaptive planner broadcasts them after measuring their real size.

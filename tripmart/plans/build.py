@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.relational import upsert_by_key
-from tripmart.plans.quality import all_passed, silver_suite, silver_table_checks
+from tripmart.plans.quality import all_passed, run_checks, silver_suite, silver_table_checks
 from tripmart.plans.staging import stage_trips, stage_zones
 from tripmart.plans.star import (
     DIMENSION_NAMES,
@@ -145,7 +145,7 @@ def build_star(
         done(name)
     dim_rows = {name: df.count() for name, df in dims.items()}
 
-    dim_checks = silver_suite(dims)
+    dim_checks = run_checks(silver_suite(dims))
     rebuilt = all_passed(dim_checks)
     if rebuilt:
         fact = store_silver(store, fact_trips(staged, dims, run_ts, dim_rows), "fat_trips", incremental)
@@ -155,6 +155,6 @@ def build_star(
         if fact is None:
             fact = _empty_fact(store)
     star = Star(fact=fact, dims=dims, dim_rows=dim_rows)
-    checks = silver_table_checks("fat_trips", fact).unionByName(dim_checks)
+    checks = run_checks(silver_table_checks("fat_trips", fact)).unionByName(dim_checks)
     exports = export_silver(star, export_root) if export_root else None
     return StarBuild(star=star, checks=checks, fact_rebuilt=rebuilt, exports=exports)

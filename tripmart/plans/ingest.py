@@ -11,6 +11,7 @@ refresh is asked for.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.relational import preview
-from tripmart.plans.quality import BRONZE_SPECS, bronze_checks
+from tripmart.plans.quality import BRONZE_SPECS, bronze_checks, run_checks
 from tripmart.sources import fs
 from tripmart.sources.export import export_partitioned
 from tripmart.sources.listing import FEED_SLUGS, discover_links_by_suffix, discover_links_by_title, select_files_by_year
@@ -33,6 +34,8 @@ BRONZE_TABLES = {
     "zones": ("raw_taxi_zones", None),
 }
 
+log = logging.getLogger("tripmart.ingest")
+
 # A failed load is tried again, waiting 15 s, then 30 s, 60 s, ...
 LOAD_ATTEMPTS = 5
 FIRST_RETRY_DELAY_S = 15.0
@@ -50,6 +53,11 @@ def with_retries(fn: Callable[[], DataFrame], attempts: int = LOAD_ATTEMPTS, del
     raise AssertionError("unreachable")
 
 
+def run_small(df: DataFrame) -> DataFrame:
+    """Evaluate a small result (a profile, a preview) now and keep its rows."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def table_profile(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Schema (layer) name, table name, exact row count and column count."""
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -107,11 +115,13 @@ def ingest_trip_feed(
     exports = None
     if export_root:
         exports = export_partitioned(bronze, fs.join(export_root, table), ts=col_ci(bronze, pickup))
+    profile = run_small(table_profile(bronze, "bronze", table))
+    log.info("loaded %s from %d files: %s", table, len(files), profile.first())
     return Ingested(
         table=bronze,
-        profile=table_profile(bronze, "bronze", table),
-        preview=preview(bronze),
-        checks=bronze_checks(bronze, BRONZE_SPECS[feed]),
+        profile=profile,
+        preview=run_small(preview(bronze)),
+        checks=run_checks(bronze_checks(bronze, BRONZE_SPECS[feed])),
         exports=exports,
         files=files,
     )
@@ -156,11 +166,13 @@ def ingest_zone_lookup(
     if export_root:
         ts = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
         exports = export_partitioned(bronze, fs.join(export_root, table), ts=ts)
+    profile = run_small(table_profile(bronze, "bronze", table))
+    log.info("loaded %s from %d files: %s", table, len(files), profile.first())
     return Ingested(
         table=bronze,
-        profile=table_profile(bronze, "bronze", table),
-        preview=preview(bronze),
-        checks=bronze_checks(bronze, BRONZE_SPECS["zones"]),
+        profile=profile,
+        preview=run_small(preview(bronze)),
+        checks=run_checks(bronze_checks(bronze, BRONZE_SPECS["zones"])),
         exports=exports,
         files=files,
     )

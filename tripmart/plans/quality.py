@@ -8,6 +8,7 @@ rows per table, so callers may collect them to decide what runs next.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from tripmart.sources.readers import col_ci
 
 RESULT_COLUMNS = ("table_name", "check_name", "column_name", "observed", "passed")
 
+log = logging.getLogger("tripmart.quality")
+
 
 def _result(table: str, check: str, column: str | None, observed: Column, passed: Column) -> Column:
     return F.struct(
@@ -166,6 +169,19 @@ def silver_suite(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def run_checks(results: DataFrame) -> DataFrame:
+    """Evaluate check results now and keep them as a small in-memory table.
+
+    Failures are logged as warnings; whether they block anything is up to
+    the caller. Results are a few rows per table, so they are collected.
+    """
+    rows = results.collect()
+    for r in rows:
+        if not r.passed:
+            log.warning("check failed: %s %s %s observed %s", r.table_name, r.check_name, r.column_name, r.observed)
+    return results.sparkSession.createDataFrame(rows, results.schema)
+
+
 def all_passed(results: DataFrame) -> bool:
     """True when no result row failed (results are a few rows)."""
     return results.where(~F.col("passed")).limit(1).count() == 0

@@ -410,7 +410,9 @@ def approx_amount_quantiles_by_ratecode(star: Star, sl: Slice = ALL) -> DataFram
 
 def approx_distinct_zone_pairs_by_month(star: Star, sl: Slice = ALL) -> DataFrame:
     """Approximate distinct (pickup, dropoff) zone-key pairs per pickup month."""
-    pair = F.concat_ws("|", F.coalesce("pu_zone_key", F.lit("")), F.coalesce("do_zone_key", F.lit("")))
+    # A 64-bit hash of the key pair feeds the sketch; collisions among a few
+    # tens of thousands of pairs are negligible next to the sketch's error.
+    pair = F.xxhash64("pu_zone_key", "do_zone_key")
     agg = (
         slice_trips(star, sl)
         .groupBy(
