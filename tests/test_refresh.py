@@ -43,7 +43,7 @@ def test_fact_upsert_is_idempotent(spark, sf0001):
     once = jobs.upsert_fact_trips(spark, sf0001)
     stored = new_store(spark, "again")
     no_time = F.lit(None).cast("timestamp")
-    stored.replace(once.withColumn("created_at", no_time).withColumn("loaded_at", no_time), "silver", "fat_trips")
+    store_silver(stored, once.withColumn("created_at", no_time).withColumn("loaded_at", no_time), "fat_trips", False)
     batch = _fresh_fact(spark, sf0001, jobs.YELLOW_REVISED, None)
     twice = store_silver(stored, batch, "fat_trips", incremental=True)
     assert _rows(twice) == _rows(once)

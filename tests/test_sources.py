@@ -188,3 +188,25 @@ def test_exported_trips_read_back_whole(spark, sf001):
     assert back.drop("year", "month").exceptAll(y).count() == 0
     assert y.exceptAll(back.drop("year", "month")).count() == 0
     assert back.where("year IS NULL").count() == y.where("tpep_pickup_datetime IS NULL").count()
+
+
+def test_partial_snapshots_replace_only_their_partitions(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    rows = [("a", "2023-01", 1), ("b", "2023-01", 2), ("c", "2023-02", 3)]
+    df = spark.createDataFrame(rows, "k string, m string, v int")
+    store.replace(df, "silver", "t", partition_by="m")
+    batch = spark.createDataFrame([("b", 20)], "k string, v int")
+    merged = store.upsert_partitioned(batch, "silver", "t", "k", "m", F.lit("2023-01"))
+    assert sorted(map(tuple, merged.select("k", "v").collect())) == [("a", 1), ("b", 20), ("c", 3)]
+    # Only the touched partition is in the new version; the other is still read from the first.
+    parts = store.partitions("silver", "t")
+    assert "partial-" in parts["m=2023-01"] and "snapshot-" in parts["m=2023-02"]
+    # An uncommitted partial version is ignored.
+    os.makedirs(os.path.join(scratch, "store", "silver", "t", "partial-00000009", "m=2023-02"))
+    assert store.read("silver", "t").count() == 3
+
+
+def test_empty_partitioned_table_reads_back(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    empty = spark.createDataFrame([], "k string, m string, v int")
+    assert store.replace(empty, "silver", "t", partition_by="m").columns == ["k", "v"]

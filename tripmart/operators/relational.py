@@ -7,7 +7,7 @@ broadcast, the empty-list rule of a filter, a whole-group merge).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,25 +40,11 @@ def observed_members(lookup: DataFrame, used: DataFrame, on: Column | str) -> Da
     return lookup.join(used.distinct(), on, "left_semi")
 
 
-def lookup_labels(
-    fact: DataFrame, dim: DataFrame, key: str, labels: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Attach label columns of a dimension by a key; an orphan key gives NULLs."""
-    return fact.join(dim.select(key, *labels), key, how)
-
-
 def aggregate_total(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """One row of measures over the whole input (count 0 and NULLs when empty)."""
     return df.agg(*[c.alias(name) for name, c in measures.items()])
 
 
-def aggregate_by(
-    df: DataFrame, keys: Sequence[Column | str], measures: Mapping[str, Column]
-) -> DataFrame:
-    """The same measures per group of one or more keys."""
-    return df.groupBy(*keys).agg(*[c.alias(name) for name, c in measures.items()])
-
-
 def share_of_total(df: DataFrame, measure: str, name: str = "share_pct") -> DataFrame:
     """Each row's percentage of the column total, unrounded.
 
@@ -101,26 +87,15 @@ def union_feeds(*feeds: DataFrame) -> DataFrame:
     return out
 
 
-def upsert_by_key(
-    target: DataFrame, batch: DataFrame, key: str, scope: Sequence[str] = ()
-) -> DataFrame:
+def upsert_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Rows of ``target`` whose key is absent from ``batch``, plus all of ``batch``.
 
-    Whole key groups are replaced. With ``scope`` (columns shared by all rows
-    of a key), only target rows inside the scopes the batch touches take part
-    in the key join; the rest are passed through untouched.
+    Whole key groups are replaced: a key held by several target rows loses
+    all of them, and every batch row is kept.
     """
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
     # Few keys are broadcast; many are shuffled, where the adaptive planner
     # splits the partition of a stored key that holds a large share of rows.
     batch_keys = broadcast_if_small(batch_keys)
-    if scope:
-        # The touched scopes are few (for trips, calendar months); Spark's
-        # adaptive planner broadcasts them after measuring their real size.
-        touched = batch.select(*scope).distinct()
-        inside = target.join(touched, list(scope), "left_semi")
-        outside = target.join(touched, list(scope), "left_anti")
-        kept = outside.unionByName(inside.join(batch_keys, key, "left_anti"))
-    else:
-        kept = target.join(batch_keys, key, "left_anti")
+    kept = target.join(batch_keys, key, "left_anti")
     return kept.select(*target.columns).unionByName(batch.select(*target.columns))

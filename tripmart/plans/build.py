@@ -20,10 +20,9 @@ import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.relational import upsert_by_key
 from tripmart.plans.quality import all_passed, run_checks, silver_suite, silver_table_checks
 from tripmart.plans.staging import stage_trips, stage_zones
 from tripmart.plans.star import (
@@ -38,9 +37,8 @@ from tripmart.sources import fs
 from tripmart.sources.export import export_partitioned
 from tripmart.sources.store import TableStore
 
-# Trip keys hash the pickup time, so every row of one key shares its pickup
-# month: an upsert only needs to compare keys inside the months it touches.
-FACT_UPSERT_SCOPE = "pickup_month"
+# Storage partition column of the fact.
+FACT_PARTITION = "pickup_month"
 
 
 def run_timestamp() -> _dt.datetime:
@@ -69,23 +67,25 @@ def _empty_fact(store: TableStore) -> DataFrame:
     return spark.createDataFrame([], schema).select(*FACT_COLUMNS)
 
 
+def pickup_month(ts: str = "pickup_datetime") -> Column:
+    """Storage partition of a fact row: its pickup month as 'yyyy-MM'."""
+    return F.date_format(F.col(ts), "yyyy-MM")
+
+
 def store_silver(store: TableStore, df: DataFrame, name: str, incremental: bool) -> DataFrame:
-    """Replace a silver table, or upsert it by its key when incremental."""
-    if not incremental:
-        return store.replace(df, "silver", name)
+    """Replace a silver table, or upsert it by its key when incremental.
+
+    The fact is stored in pickup-month partitions. Trip keys hash the pickup
+    time, so every row of one key lies in one month, and an upsert reads and
+    rewrites only the months the batch touches.
+    """
     if name == "fat_trips":
-        scoped = df.withColumn(FACT_UPSERT_SCOPE, F.date_trunc("month", "pickup_datetime"))
-        stored = store.read_or_none("silver", name)
-        if stored is None:
-            return store.replace(df, "silver", name)
-        merged = upsert_by_key(
-            stored.withColumn(FACT_UPSERT_SCOPE, F.date_trunc("month", "pickup_datetime")),
-            scoped,
-            SILVER_KEYS[name],
-            scope=[FACT_UPSERT_SCOPE],
-        ).drop(FACT_UPSERT_SCOPE)
-        return store.replace(merged, "silver", name)
-    return store.upsert(df, "silver", name, SILVER_KEYS[name])
+        if incremental:
+            return store.upsert_partitioned(df, "silver", name, SILVER_KEYS[name], FACT_PARTITION, pickup_month())
+        return store.replace(df.withColumn(FACT_PARTITION, pickup_month()), "silver", name, FACT_PARTITION)
+    if incremental:
+        return store.upsert(df, "silver", name, SILVER_KEYS[name])
+    return store.replace(df, "silver", name)
 
 
 def export_silver(star: Star, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tripmart.plans.quality import BRONZE_SPECS, bronze_checks, run_checks
 from tripmart.sources import fs
 from tripmart.sources.export import export_partitioned
 from tripmart.sources.listing import FEED_SLUGS, discover_links_by_suffix, discover_links_by_title, select_files_by_year
-from tripmart.sources.readers import col_ci, load_parquet_files
+from tripmart.sources.readers import col_ci, load_csv_lookup, load_parquet_files
 from tripmart.sources.store import TableStore
 
 # Bronze table name and pickup column of each raw table.
@@ -130,7 +130,7 @@ def ingest_trip_feed(
 def read_lookup(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read a lookup delivery: headed CSV with inferred types, or Parquet."""
     if all(p.lower().endswith(".csv") for p in paths):
-        return spark.read.csv(paths, header=True, inferSchema=True)
+        return load_csv_lookup(spark, paths)
     return load_parquet_files(spark, paths)
 
 

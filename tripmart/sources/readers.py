@@ -29,10 +29,6 @@ def col_ci(df: DataFrame, name: str) -> Column:
     return df[actual]
 
 
-def has_column(df: DataFrame, name: str) -> bool:
-    return name.lower() in column_map(df)
-
-
 def _distinct_paths(paths: Iterable[str]) -> list[str]:
     seen: dict[str, None] = {}
     for p in paths:
@@ -77,7 +73,7 @@ def union_drifting(
                 spelled[key] = field.name
                 types[key] = []
             types[key].append(field.dataType)
-    out_types = {k: (T._parse_datatype_string(casts[k]) if k in casts else _widen(v)) for k, v in types.items()}
+    out_types = {k: casts.get(k) or _widen(v) for k, v in types.items()}
     aligned = []
     for f in frames:
         cmap = column_map(f)

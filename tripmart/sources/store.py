@@ -15,16 +15,15 @@ Old snapshots are kept; retention is left to the storage's own lifecycle rules.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tripmart.operators.relational import upsert_by_key
 from tripmart.sources import fs
 
-_SNAPSHOT = re.compile(r"^snapshot-(\d{8})$")
+_VERSION = re.compile(r"^(snapshot|partial)-(\d{8})$")
 
 # Parquet writer settings for every stored table and export.
 PARQUET_OPTIONS = {
@@ -34,7 +33,13 @@ PARQUET_OPTIONS = {
 
 
 class TableStore:
-    """Tables addressed by (layer, name) under one root path."""
+    """Tables addressed by (layer, name) under one root path.
+
+    A version folder is either a full ``snapshot-<n>`` or, for a table stored
+    in partitions, a ``partial-<n>`` that replaces only the partitions it
+    holds. The current content is the newest complete full snapshot, with
+    each partition taken from the newest complete version that holds it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -43,46 +48,95 @@ class TableStore:
     def table_path(self, layer: str, name: str) -> str:
         return fs.join(self.root, layer, name)
 
-    def _snapshots(self, layer: str, name: str) -> list[int]:
+    def _versions(self, layer: str, name: str) -> list[tuple[int, str, str]]:
+        """(number, kind, path) of every version folder, oldest first."""
         out = []
-        for d in fs.list_dir_names(self.spark, self.table_path(layer, name)):
-            m = _SNAPSHOT.match(d)
+        base = self.table_path(layer, name)
+        for d in fs.list_dir_names(self.spark, base):
+            m = _VERSION.match(d)
             if m:
-                out.append(int(m.group(1)))
+                out.append((int(m.group(2)), m.group(1), fs.join(base, d)))
         return sorted(out)
 
+    def _complete(self, path: str) -> bool:
+        return fs.exists(self.spark, fs.join(path, "_SUCCESS"))
+
+    def _next_path(self, layer: str, name: str, kind: str) -> str:
+        versions = self._versions(layer, name)
+        n = versions[-1][0] + 1 if versions else 1
+        return fs.join(self.table_path(layer, name), f"{kind}-{n:08d}")
+
     def current_snapshot(self, layer: str, name: str) -> str | None:
-        """Path of the newest complete snapshot, or None."""
-        for n in reversed(self._snapshots(layer, name)):
-            path = fs.join(self.table_path(layer, name), f"snapshot-{n:08d}")
-            if fs.exists(self.spark, fs.join(path, "_SUCCESS")):
+        """Path of the newest complete full snapshot, or None."""
+        for _, kind, path in reversed(self._versions(layer, name)):
+            if kind == "snapshot" and self._complete(path):
                 return path
         return None
 
+    def partitions(self, layer: str, name: str) -> dict[str, str]:
+        """Partition folder name ('col=value') to the folder holding its current rows.
+
+        Empty for a table that is not stored in partitions.
+        """
+        base = self.current_snapshot(layer, name)
+        if base is None:
+            return {}
+        current = {d: fs.join(base, d) for d in fs.list_dir_names(self.spark, base) if "=" in d}
+        base_n = int(base.rsplit("-", 1)[1])
+        for n, kind, path in self._versions(layer, name):
+            if kind == "partial" and n > base_n and self._complete(path):
+                current.update({d: fs.join(path, d) for d in fs.list_dir_names(self.spark, path) if "=" in d})
+        return current
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_snapshot(layer, name) is not None
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """Scan a stored table (its newest complete snapshot)."""
-        path = self.current_snapshot(layer, name)
-        if path is None:
+        """Scan a stored table's current content (partition columns are not read)."""
+        base = self.current_snapshot(layer, name)
+        if base is None:
             raise FileNotFoundError(f"table {layer}.{name} is not stored under {self.root}")
-        return self.spark.read.parquet(path)
+        parts = self.partitions(layer, name)
+        reader = self.spark.read
+        schema = fs.read_text(self.spark, fs.join(base, "_schema.json"))
+        if schema:
+            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
+        if not parts:
+            return reader.parquet(base)
+        return reader.parquet(*[parts[k] for k in sorted(parts)])
+
+    def read_partitions(self, layer: str, name: str, names: list[str]) -> DataFrame | None:
+        """Scan only the named partitions ('col=value'); None if none is stored."""
+        parts = self.partitions(layer, name)
+        paths = [parts[n] for n in sorted(set(names)) if n in parts]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> DataFrame:
         """Full refresh: store ``df`` as the table's new content, then scan it.
 
+        With ``partition_by`` the rows are stored in one folder per value of
+        that column, which later partial replaces can swap one by one.
         Returning the stored scan cuts the lineage, so later steps read the
         table instead of recomputing the plan that built it.
         """
-        existing = self._snapshots(layer, name)
-        n = (existing[-1] + 1) if existing else 1
-        path = fs.join(self.table_path(layer, name), f"snapshot-{n:08d}")
-        df.write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(path)
-        return self.spark.read.parquet(path)
+        path = self._next_path(layer, name, "snapshot")
+        writer = df.write.mode("errorifexists").options(**PARQUET_OPTIONS)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        # The stored columns, so that a table with no rows still reads back.
+        stored = df.drop(partition_by) if partition_by else df
+        fs.write_text(self.spark, fs.join(path, "_schema.json"), stored.schema.json())
+        return self.read(layer, name)
+
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: str) -> DataFrame:
+        """Replace only the partitions that ``df`` holds rows for; others stay."""
+        path = self._next_path(layer, name, "partial")
+        df.write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(partition_by).parquet(path)
+        return self.read(layer, name)
 
     def create_if_absent(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Store ``df`` only when the table does not exist yet; return the table."""
@@ -91,31 +145,47 @@ class TableStore:
             return current
         return self.replace(df, layer, name)
 
-    def upsert(
-        self,
-        batch: DataFrame,
-        layer: str,
-        name: str,
-        key: str,
-        scope: Sequence[str] = (),
-    ) -> DataFrame:
+    def upsert(self, batch: DataFrame, layer: str, name: str, key: str) -> DataFrame:
         """Merge ``batch`` into the table by ``key`` and store the result.
 
         Every stored row whose key occurs in the batch is removed, then every
         batch row is added; stored rows with other keys stay. Whole key groups
         are replaced, so a key held by several rows is handled as a unit.
-
-        ``scope`` names columns that every row of one key shares (for trips,
-        the pickup month derived from the key's pickup time). Stored rows
-        outside the scopes present in the batch cannot match any batch key, so
-        they pass through without taking part in the key join.
         """
         stored = self.read_or_none(layer, name)
         if stored is None:
             return self.replace(batch, layer, name)
-        merged = upsert_by_key(stored, batch.select(*stored.columns), key, scope=scope)
+        merged = upsert_by_key(stored, batch.select(*stored.columns), key)
         return self.replace(merged, layer, name)
 
+    def upsert_partitioned(
+        self, batch: DataFrame, layer: str, name: str, key: str, partition_by: str, partition: Column
+    ) -> DataFrame:
+        """Upsert a table stored in partitions, where all rows of a key share one.
+
+        Only the partitions the batch touches are read, merged and written back
+        as a partial snapshot; every other partition is left as it is. The
+        touched partition values (for trips, pickup months) reach the driver
+        as a short list.
+        """
+        batch = batch.withColumn(partition_by, partition)
+        touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
+        if not touched:
+            return self.read(layer, name)
+        if not self.exists(layer, name):
+            return self.replace(batch, layer, name, partition_by)
+        if not self.partitions(layer, name):
+            # Stored without partitions (or empty): merge whole, store partitioned.
+            stored = self.read(layer, name).withColumn(partition_by, partition)
+            return self.replace(upsert_by_key(stored, batch, key), layer, name, partition_by)
+        names = [f"{partition_by}={v}" for v in touched]
+        inside = self.read_partitions(layer, name, names)
+        if inside is None:
+            merged = batch
+        else:
+            merged = upsert_by_key(inside.withColumn(partition_by, partition), batch, key)
+        return self.replace_partitions(merged, layer, name, partition_by)
+
 
 def session_work_root(spark: SparkSession) -> str:
     """The shared folder for job state: the session's checkpoint folder.
@@ -143,7 +213,3 @@ def new_store(spark: SparkSession, label: str = "store") -> TableStore:
     root = fs.join(session_work_root(spark), "tripmart", f"{label}-{uuid.uuid4().hex[:12]}")
     return TableStore(spark, root)
 
-
-def stamp(df: DataFrame, name: str, run_ts) -> DataFrame:
-    """Add an audit timestamp column holding one value for the whole run."""
-    return df.withColumn(name, F.lit(run_ts).cast("timestamp"))
