@@ -30,6 +30,8 @@ CASES = {
     "trips_by_pickup_borough": reports_sql.TRIPS_BY_PICKUP_BOROUGH,
     "weekend_trips_by_month": reports_sql.WEEKEND_TRIPS_BY_MONTH,
     "avg_tip_by_payment": reports_sql.AVG_TIP_BY_PAYMENT,
+    "trips_by_pickup_hour": reports_sql.TRIPS_BY_PICKUP_HOUR,
+    "airport_pickup_share_by_month": reports_sql.AIRPORT_PICKUP_SHARE_BY_MONTH,
     "reversal_key_groups": star_sql.REVERSAL_KEY_GROUPS,
     "fact_excluded_trips": star_sql.FACT_EXCLUDED_TRIPS,
     "trip_anomaly_counts": star_sql.TRIP_ANOMALY_COUNTS,
@@ -41,7 +43,8 @@ CASES = {
 
 ORDERED = {"trips_by_month", "trips_by_weekday", "avg_duration_by_weekday", "avg_distance_by_quarter",
            "amount_by_year", "top_pickup_zones", "top_dropoff_zones", "report_year_range", "revenue_share_by_year",
-           "weekend_trips_by_month", "monthly_revenue_by_service_vendor"}
+           "weekend_trips_by_month", "monthly_revenue_by_service_vendor", "trips_by_pickup_hour",
+           "airport_pickup_share_by_month"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -607,3 +607,11 @@ def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = read_table(spark, data_dir, ZONES)
     build_star(store, read_table(spark, data_dir, YELLOW), read_table(spark, data_dir, GREEN), zones, run_timestamp())
     return run_fact_upsert_stream(spark, table_path(data_dir, YELLOW_REVISED), store, zones)
+
+
+def trips_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.trips_by_pickup_hour(star(spark, data_dir))
+
+
+def airport_pickup_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.airport_pickup_share_by_month(star(spark, data_dir))

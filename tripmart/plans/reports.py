@@ -562,3 +562,61 @@ def report_bundle(star: Star, sl: Slice = ALL, k: int = 5) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- further views added beyond the dashboard --------------------------------------
+
+
+def trips_by_pickup_hour(star: Star, sl: Slice = ALL) -> DataFrame:
+    """Trips and mean duration per weekday and hour of pickup, for staffing views.
+
+    The fact is reduced to one row per (date, hour) before the calendar
+    supplies the weekday.
+    """
+    measures = [COUNT, Measure("avg_trip_duration", "avg", "duration_trip")]
+    per_hour = slice_trips(star, sl).groupBy(
+        F.col("pickup_datetime").cast("date").alias("date"), F.hour("pickup_datetime").cast("long").alias("hour")
+    ).agg(*_partial(measures))
+    cal = star.dim("dim_calendar", "date", "day_of_week", "day_of_week_name")
+    out = per_hour.join(cal, "date").groupBy("day_of_week", "day_of_week_name", "hour").agg(*_final(measures))
+    return out.select("day_of_week", "day_of_week_name", "hour", "total_trips", "avg_trip_duration").orderBy(
+        "day_of_week", "hour"
+    )
+
+
+# Service zone of the pickup-zone dimension that marks airports.
+AIRPORT_SERVICE_ZONE = "Airports"
+
+
+def airport_pickup_share_by_month(star: Star, sl: Slice = ALL) -> DataFrame:
+    """Per pickup month: all trips, trips picked up in an airport zone, and their share.
+
+    Trips are counted per (date, pickup zone key) first; the zone dimension
+    then tells which keys are airports.
+    """
+    per_zone = slice_trips(star, sl).groupBy(
+        F.col("pickup_datetime").cast("date").alias("date"), "pu_zone_key"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    airports = (
+        star.dim("dim_pu_zones", "pu_zone_key", "service_zone", distinct=True)
+        .where(F.col("service_zone") == AIRPORT_SERVICE_ZONE)
+        .select("pu_zone_key", F.lit(True).alias("airport"))
+        .distinct()
+    )
+    cal = star.dim("dim_calendar", "date", "year", "month")
+    out = (
+        per_zone.join(airports, "pu_zone_key", "left")
+        .join(cal, "date")
+        .groupBy("year", "month")
+        .agg(
+            F.sum("n").cast("long").alias("total_trips"),
+            F.coalesce(F.sum(F.when(F.col("airport"), F.col("n"))), F.lit(0)).cast("long").alias("airport_trips"),
+        )
+    )
+    return out.select(
+        "year",
+        "month",
+        "total_trips",
+        "airport_trips",
+        (F.lit(100.0) * F.col("airport_trips") / F.col("total_trips")).alias("airport_share_pct"),
+    ).orderBy("year", "month")

@@ -209,3 +209,29 @@ SELECT p.payment_desc, count(*) AS total_trips, sum(f.tip_amount) AS total_tip,
 FROM fact f LEFT JOIN dim_payments p ON f.payment_key = p.payment_key GROUP BY p.payment_desc
 """
 )
+
+# Trips and mean duration per weekday and pickup hour.
+TRIPS_BY_PICKUP_HOUR = (
+    STAR_CTES
+    + """
+SELECT c.day_of_week, c.day_of_week_name, CAST(hour(f.pickup_datetime) AS BIGINT) AS hour, count(*) AS total_trips,
+       avg(f.duration_trip) AS avg_trip_duration
+FROM fact f JOIN dim_calendar c ON CAST(f.pickup_datetime AS DATE) = c.date
+GROUP BY c.day_of_week, c.day_of_week_name, hour(f.pickup_datetime)
+ORDER BY c.day_of_week, hour
+"""
+)
+
+# Trips per pickup month, those picked up in an airport zone, and their share.
+AIRPORT_PICKUP_SHARE_BY_MONTH = (
+    STAR_CTES
+    + """
+SELECT c.year, c.month, count(*) AS total_trips,
+       CAST(count(*) FILTER (WHERE f.pu_zone_key IN (SELECT pu_zone_key FROM dim_pu_zones
+                                                      WHERE service_zone = 'Airports')) AS BIGINT) AS airport_trips,
+       100.0 * count(*) FILTER (WHERE f.pu_zone_key IN (SELECT pu_zone_key FROM dim_pu_zones
+                                                         WHERE service_zone = 'Airports')) / count(*) AS airport_share_pct
+FROM fact f JOIN dim_calendar c ON CAST(f.pickup_datetime AS DATE) = c.date
+GROUP BY c.year, c.month ORDER BY c.year, c.month
+"""
+)
