@@ -110,11 +110,19 @@ def export_silver(star: Star, root: str) -> DataFrame:
     return out
 
 
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row count of each table, all in one Spark job (one row per table returns)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r.t: r.n for r in union.collect()}
+
+
 def load_star(store: TableStore) -> Star:
     """The star as stored, with each dimension's row count for join planning."""
     dims = {name: store.read("silver", name) for name in DIMENSION_NAMES}
-    rows = {name: df.count() for name, df in dims.items()}
-    return Star(fact=store.read("silver", "fat_trips"), dims=dims, dim_rows=rows)
+    return Star(fact=store.read("silver", "fat_trips"), dims=dims, dim_rows=row_counts(dims))
 
 
 def build_star(
@@ -143,7 +151,7 @@ def build_star(
     for name, df in build_dimensions(staged, staged_zones, run_ts).items():
         dims[name] = store_silver(store, df, name, incremental)
         done(name)
-    dim_rows = {name: df.count() for name, df in dims.items()}
+    dim_rows = row_counts(dims)
 
     dim_checks = run_checks(silver_suite(dims))
     rebuilt = all_passed(dim_checks)

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators.relational import upsert_by_key
@@ -32,6 +33,16 @@ PARQUET_OPTIONS = {
 }
 
 
+def _by_partition(df: DataFrame, partition_by: str) -> DataFrame:
+    """Gather each partition's rows into few tasks before a partitioned write.
+
+    Without it every task writes a file into every partition it sees. The
+    rebalance lets the adaptive planner size the tasks and split a partition
+    too large for one task, so a busy month never lands in a single task.
+    """
+    return df.hint("rebalance", F.col(partition_by))
+
+
 class TableStore:
     """Tables addressed by (layer, name) under one root path.
 
@@ -123,10 +134,12 @@ class TableStore:
         table instead of recomputing the plan that built it.
         """
         path = self._next_path(layer, name, "snapshot")
-        writer = df.write.mode("errorifexists").options(**PARQUET_OPTIONS)
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+            _by_partition(df, partition_by).write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(
+                partition_by
+            ).parquet(path)
+        else:
+            df.write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(path)
         # The stored columns, so that a table with no rows still reads back.
         stored = df.drop(partition_by) if partition_by else df
         fs.write_text(self.spark, fs.join(path, "_schema.json"), stored.schema.json())
@@ -135,7 +148,9 @@ class TableStore:
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: str) -> DataFrame:
         """Replace only the partitions that ``df`` holds rows for; others stay."""
         path = self._next_path(layer, name, "partial")
-        df.write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(partition_by).parquet(path)
+        _by_partition(df, partition_by).write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(
+            partition_by
+        ).parquet(path)
         return self.read(layer, name)
 
     def create_if_absent(self, df: DataFrame, layer: str, name: str) -> DataFrame:
