@@ -40,6 +40,16 @@ def test_year_slice_reaches_the_parquet_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(pickup_datetime), GreaterThanOrEqual(pickup_datetime" in p
 
 
+def test_year_slice_opens_only_its_month_folders(spark, sf001):
+    s = jobs.star(spark, sf001)
+    p = plan(reports.trip_totals(s, reports.Slice(year_from=2023, year_to=2023)))
+    scan = [line for line in p.splitlines() if "Location: InMemoryFileIndex" in line][0]
+    assert "pickup_month=2023-01" in scan and "... 11 entries]" in scan
+    got = reports.trip_totals(s, reports.Slice(year_from=2023, year_to=2023)).first().total_trips
+    want = s.fact.where("year(pickup_datetime) = 2023").count()
+    assert got == want
+
+
 def test_staging_filter_reaches_the_parquet_scan(spark, sf001):
     y = jobs.read_table(spark, sf001, jobs.YELLOW)
     g = jobs.read_table(spark, sf001, jobs.GREEN)

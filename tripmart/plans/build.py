@@ -119,10 +119,21 @@ def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r.t: r.n for r in union.collect()}
 
 
+def fact_month_folders(store: TableStore) -> dict[str, str]:
+    """Pickup month to the folder holding its current fact rows."""
+    prefix = f"{FACT_PARTITION}="
+    return {k[len(prefix):]: v for k, v in store.partitions("silver", "fat_trips").items() if k.startswith(prefix)}
+
+
 def load_star(store: TableStore) -> Star:
     """The star as stored, with each dimension's row count for join planning."""
     dims = {name: store.read("silver", name) for name in DIMENSION_NAMES}
-    return Star(fact=store.read("silver", "fat_trips"), dims=dims, dim_rows=row_counts(dims))
+    return Star(
+        fact=store.read("silver", "fat_trips"),
+        dims=dims,
+        dim_rows=row_counts(dims),
+        fact_months=fact_month_folders(store),
+    )
 
 
 def build_star(
@@ -162,7 +173,7 @@ def build_star(
         fact = store.read_or_none("silver", "fat_trips")
         if fact is None:
             fact = _empty_fact(store)
-    star = Star(fact=fact, dims=dims, dim_rows=dim_rows)
+    star = Star(fact=fact, dims=dims, dim_rows=dim_rows, fact_months=fact_month_folders(store))
     checks = run_checks(silver_table_checks("fat_trips", fact)).unionByName(dim_checks)
     exports = export_silver(star, export_root) if export_root else None
     return StarBuild(star=star, checks=checks, fact_rebuilt=rebuilt, exports=exports)

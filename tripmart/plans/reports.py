@@ -41,15 +41,17 @@ def slice_trips(star: Star, sl: Slice = ALL) -> DataFrame:
     """Fact rows inside the slice.
 
     The calendar year of a pickup is the year of its timestamp, so the year
-    range is a range predicate on ``pickup_datetime`` that Parquet can use to
-    skip row groups. Label lists become broadcast semi joins against the
+    range selects the fact's pickup-month folders and adds a range predicate
+    on ``pickup_datetime`` that Parquet can use to skip row groups. Label lists become broadcast semi joins against the
     filtered dimension; an empty list adds no predicate at all (``isin([])``
     would match nothing).
     """
     fact = star.fact
     cond = year_range_filter("pickup_datetime", sl.year_from, sl.year_to)
     if cond is not None:
-        fact = fact.where(cond)
+        # Only the month folders of the range are opened; the predicate then
+        # keeps the rows exact.
+        fact = star.fact_for_years(sl.year_from, sl.year_to).where(cond)
     if sl.services:
         keys = star.dim("dim_services", "service_key", "service_desc").where(
             F.col("service_desc").isin(list(sl.services))

@@ -204,11 +204,29 @@ def fact_trips(
 
 @dataclass
 class Star:
-    """The stored star: fact, dimensions and the dimensions' row counts."""
+    """The stored star: fact, dimensions and the dimensions' row counts.
+
+    ``fact_months`` maps each stored pickup month ('yyyy-MM') to the folder
+    holding its fact rows, when the fact is stored by month; a year slice
+    then opens only the folders of its months.
+    """
 
     fact: DataFrame
     dims: dict[str, DataFrame]
     dim_rows: dict[str, int] = field(default_factory=dict)
+    fact_months: dict[str, str] = field(default_factory=dict)
+
+    def fact_for_years(self, year_from: int | None, year_to: int | None) -> DataFrame:
+        """Fact rows of pickup months within the years (all rows without month folders)."""
+        if not self.fact_months:
+            return self.fact
+        lo = year_from if year_from is not None else -(10**9)
+        hi = year_to if year_to is not None else 10**9
+        paths = [p for m, p in sorted(self.fact_months.items()) if lo <= int(m[:4]) <= hi]
+        spark = self.fact.sparkSession
+        if not paths:
+            return spark.createDataFrame([], self.fact.schema)
+        return spark.read.schema(self.fact.schema).parquet(*paths)
 
     def dim(self, name: str, *cols: str, distinct: bool = False) -> DataFrame:
         """A dimension (optionally projected), broadcast when its size allows."""
