@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import day_of_week, round_measure, year_month_label, year_range_filter
 from tripmart.operators.relational import aggregate_total, share_of_total, top_k
 from tripmart.plans.star import Star
+from tripmart.sources.store import session_work_root
 
 
 @dataclass(frozen=True)
@@ -486,6 +487,7 @@ def report_bundle(star: Star, sl: Slice = ALL, k: int = 5) -> DataFrame:
     gids = {}
     for name, s in _BUNDLE_SETS.items():
         gids[name] = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in s)
+    session_work_root(fact.sparkSession)
     agg = agg.checkpoint()
 
     def part(name: str) -> DataFrame:
