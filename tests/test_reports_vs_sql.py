@@ -1,4 +1,4 @@
-"""Spark jobs against the DuckDB reference SQL, on the sf0.01 and odd tables."""
+"""Spark jobs against the DuckDB cross-check SQL, on the sf0.01 and odd tables."""
 
 import pytest
 from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -49,18 +49,18 @@ ORDERED = {"trips_by_month", "trips_by_weekday", "avg_duration_by_weekday", "avg
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_cross_check_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     got = rows_of_spark(getattr(jobs, name)(spark, data_dir))
     want = rows_of_duck(duck(data_dir), CASES[name])
     assert_same_rows(got, want, ordered=name in ORDERED)
 
 
-def test_fact_matches_reference_sql(spark, sf001):
+def test_fact_matches_cross_check_sql(spark, sf001):
     fact = jobs.fact_trips(spark, sf001).drop("created_at", "loaded_at")
     assert_same_rows(rows_of_spark(fact), rows_of_duck(duck(sf001), star_sql.FACT_TRIPS_WITHOUT_AUDIT))
 
 
-def test_fact_on_odd_tables_matches_reference_sql(spark, odd):
+def test_fact_on_odd_tables_matches_cross_check_sql(spark, odd):
     fact = jobs.fact_trips(spark, odd).drop("created_at", "loaded_at")
     assert_same_rows(rows_of_spark(fact), rows_of_duck(duck(odd), star_sql.FACT_TRIPS_WITHOUT_AUDIT))

@@ -1,4 +1,4 @@
-"""Staged and dimension tables against reference SQL; approximate views against exact answers."""
+"""Staged and dimension tables against cross-check SQL; approximate views against exact answers."""
 
 import os
 
@@ -26,7 +26,7 @@ TABLES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(TABLES))
-def test_star_tables_match_reference_sql(spark, data_root, folder, name):
+def test_star_tables_match_cross_check_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     got = getattr(jobs, name)(spark, data_dir)
     got = got.drop(*[c for c in AUDIT if c in got.columns])

@@ -69,7 +69,7 @@ _STARS: dict[tuple[str, str], str] = {}
 
 def star_store(spark: SparkSession, data_dir: str) -> TableStore:
     """The store holding the star built from ``data_dir`` (built on first use)."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (spark.conf.get("spark.app.id", ""), data_dir.rstrip("/"))
     root = _STARS.get(key)
     if root is not None:
         store = TableStore(spark, root)

@@ -1,4 +1,4 @@
-"""Reference SQL for the views of the raw tables, in DuckDB's dialect."""
+"""Cross-check SQL for the views of the raw tables, in DuckDB's dialect."""
 
 # The twelve bronze checks of the raw green, yellow and zone tables.
 CHECK_BRONZE_TABLES = """

@@ -1,4 +1,4 @@
-"""Reference SQL for the dashboard reports, in DuckDB's dialect.
+"""Cross-check SQL for the dashboard reports, in DuckDB's dialect.
 
 Each constant states one report over the whole star (default slice: every
 calendar year, all services, all vendors), joining the calendar by date and

@@ -1,4 +1,4 @@
-"""Reference SQL for the staged trips and the star, in DuckDB's dialect.
+"""Cross-check SQL for the staged trips and the star, in DuckDB's dialect.
 
 An independent statement of what staging and the star compute, over the raw
 tables registered as views under their own names. Tests run it on DuckDB and
