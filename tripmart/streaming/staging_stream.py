@@ -109,6 +109,7 @@ def append_new_staged_rows(
     staged = derive_trip_columns(new, run_ts).withColumn(MONTH, F.date_format("pickup_datetime", "yyyy-MM"))
     (
         staged.withColumn(BATCH, F.lit(batch_tag))
+        .hint("rebalance", F.col(MONTH))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**PARQUET_OPTIONS)
