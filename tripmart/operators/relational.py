@@ -93,9 +93,9 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     Whole key groups are replaced: a key held by several target rows loses
     all of them, and every batch row is kept.
     """
+    # The adaptive planner measures the distinct batch keys once they are
+    # computed: a small set is broadcast; a large one is shuffled, where a
+    # stored key holding a large share of rows has its partition split.
     batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    # Few keys are broadcast; many are shuffled, where the adaptive planner
-    # splits the partition of a stored key that holds a large share of rows.
-    batch_keys = broadcast_if_small(batch_keys)
     kept = target.join(batch_keys, key, "left_anti")
     return kept.select(*target.columns).unionByName(batch.select(*target.columns))

@@ -81,7 +81,10 @@ def store_silver(store: TableStore, df: DataFrame, name: str, incremental: bool)
     """
     if name == "fat_trips":
         if incremental:
-            return store.upsert_partitioned(df, "silver", name, SILVER_KEYS[name], FACT_PARTITION, pickup_month())
+            # The batch is stored once, so its joins are not recomputed for
+            # the touched months, the key set and the merge.
+            batch = store.replace(df, "staging", "fat_trips_batch")
+            return store.upsert_partitioned(batch, "silver", name, SILVER_KEYS[name], FACT_PARTITION, pickup_month())
         return store.replace(df.withColumn(FACT_PARTITION, pickup_month()), "silver", name, FACT_PARTITION)
     if incremental:
         return store.upsert(df, "silver", name, SILVER_KEYS[name])
