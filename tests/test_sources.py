@@ -210,3 +210,14 @@ def test_empty_partitioned_table_reads_back(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     empty = spark.createDataFrame([], "k string, m string, v int")
     assert store.replace(empty, "silver", "t", partition_by="m").columns == ["k", "v"]
+
+
+def test_silver_export_reads_back_every_table(spark, sf0001):
+    store, built = jobs.fresh_build(spark, sf0001, export=True)
+    written = {}
+    for r in built.exports.collect():
+        written[r.table_name] = written.get(r.table_name, 0) + r.rows
+    for name, df in built.star.tables.items():
+        assert written[name] == df.count(), name
+    back = spark.read.parquet(f"{store.root}/export/fat_trips").drop("year", "month")
+    assert back.exceptAll(built.star.fact).count() == 0 and built.star.fact.exceptAll(back).count() == 0

@@ -101,7 +101,8 @@ def export_silver(star: Star, root: str) -> DataFrame:
     for name, df in star.tables.items():
         path = fs.join(root, name)
         if name == "fat_trips":
-            written = export_partitioned(df, path, ts="pickup_datetime")
+            # The stored fact is read month folder by month folder: no shuffle.
+            written = export_partitioned(df, path, ts="pickup_datetime", clustered=bool(star.fact_months))
         elif name == "dim_calendar":
             written = export_partitioned(df, path)
         else:

@@ -23,11 +23,14 @@ def export_partitioned(
     df: DataFrame,
     path: str,
     ts: Column | str | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
     """Write ``df`` partitioned by year and month; return what was written.
 
     With ``ts`` the partition columns are derived from that time; without it
-    ``df`` must already hold ``year`` and ``month``. The write is preceded by a
+    ``df`` must already hold ``year`` and ``month``. Unless the input is
+    already ``clustered`` by month (each scan task reads rows of one or a few
+    months, as the month-partitioned fact is), the write is preceded by a
     rebalance on the partition columns: rows of one month gather into few
     files, while the adaptive planner splits a month too large for one task
     into several, so a busy month never lands in a single task.
@@ -36,9 +39,10 @@ def export_partitioned(
     """
     out = with_year_month(df, ts) if ts is not None else df
     out = out.withColumn("year", F.col("year").cast("int")).withColumn("month", F.col("month").cast("int"))
+    if not clustered:
+        out = out.hint("rebalance", F.col("year"), F.col("month"))
     (
-        out.hint("rebalance", F.col("year"), F.col("month"))
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**PARQUET_OPTIONS)
         .partitionBy("year", "month")
