@@ -371,8 +371,9 @@ def avg_tip_by_payment(star: Star, sl: Slice = ALL) -> DataFrame:
 
 # Relative rank error of the percentile sketches: 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 registers, a relative standard
+# error of about 0.8 %.
+DISTINCT_SKETCH_LG_K = 14
 
 
 def approx_duration_quantiles_by_weekday(star: Star, sl: Slice = ALL) -> DataFrame:
@@ -412,7 +413,11 @@ def approx_amount_quantiles_by_ratecode(star: Star, sl: Slice = ALL) -> DataFram
 
 
 def approx_distinct_zone_pairs_by_month(star: Star, sl: Slice = ALL) -> DataFrame:
-    """Approximate distinct (pickup, dropoff) zone-key pairs per pickup month."""
+    """Approximate distinct (pickup, dropoff) zone-key pairs per pickup month.
+
+    Each task builds one HyperLogLog sketch per month; only the compact
+    sketches are shuffled and merged.
+    """
     # A 64-bit hash of the key pair feeds the sketch; collisions among a few
     # tens of thousands of pairs are negligible next to the sketch's error.
     pair = F.xxhash64("pu_zone_key", "do_zone_key")
@@ -421,7 +426,7 @@ def approx_distinct_zone_pairs_by_month(star: Star, sl: Slice = ALL) -> DataFram
         .groupBy(
             F.year("pickup_datetime").cast("long").alias("year"), F.month("pickup_datetime").cast("long").alias("month")
         )
-        .agg(F.approx_count_distinct(pair, DISTINCT_RSD).alias("distinct_pairs"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(pair, DISTINCT_SKETCH_LG_K)).alias("distinct_pairs"))
     )
     return agg.select("year", "month", F.col("distinct_pairs").cast("long")).orderBy("year", "month")
 
