@@ -62,3 +62,37 @@ def test_orphans_appear_only_after_a_lookup_change(spark, sf001):
     orphans = jobs.orphan_zone_facts(spark, sf001)
     assert orphans.count() > 0
     assert set(r.side for r in orphans.collect()) <= {"pickup", "dropoff"}
+
+
+def test_orphan_zone_facts_equal_brute_force(spark, sf0001):
+    got = {(r.side, r.zone_key): r.trips for r in jobs.orphan_zone_facts(spark, sf0001).collect()}
+    _, built = jobs._two_runs(spark, sf0001, zones_second=jobs.ZONES_UPDATE)
+    s = built.star
+    fact = s.fact.select("pu_zone_key", "do_zone_key").collect()
+    pu = {r.pu_zone_key for r in s.dims["dim_pu_zones"].collect()}
+    do = {r.do_zone_key for r in s.dims["dim_do_zones"].collect()}
+    want = {}
+    for r in fact:
+        if r.pu_zone_key not in pu:
+            want[("pickup", r.pu_zone_key)] = want.get(("pickup", r.pu_zone_key), 0) + 1
+        if r.do_zone_key not in do:
+            want[("dropoff", r.do_zone_key)] = want.get(("dropoff", r.do_zone_key), 0) + 1
+    assert got == want and got
+
+
+def test_zone_dimension_upsert_equals_brute_force(spark, sf001):
+    from tripmart.plans.staging import stage_zones
+    from tripmart.plans.star import dim_pu_zones
+
+    merged = sorted(tuple(r) for r in jobs.upsert_zone_dimension(spark, sf001).collect())
+    store = jobs.star_store(spark, sf001)
+    stored = [tuple(r) for r in store.read("silver", "dim_pu_zones").drop("loaded_at", "created_at").collect()]
+    staged = store.read("staging", "stg_taxi_trips")
+    batch = [
+        tuple(r)
+        for r in dim_pu_zones(stage_zones(jobs.read_table(spark, sf001, jobs.ZONES_UPDATE), None), staged, None)
+        .drop("loaded_at", "created_at")
+        .collect()
+    ]
+    batch_ids = {r[1] for r in batch}
+    assert merged == sorted([r for r in stored if r[1] not in batch_ids] + batch)

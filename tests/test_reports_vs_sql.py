@@ -33,6 +33,7 @@ CASES = {
     "trips_by_pickup_hour": reports_sql.TRIPS_BY_PICKUP_HOUR,
     "airport_pickup_share_by_month": reports_sql.AIRPORT_PICKUP_SHARE_BY_MONTH,
     "reversal_key_groups": star_sql.REVERSAL_KEY_GROUPS,
+    "check_silver_star": star_sql.CHECK_SILVER_STAR,
     "fact_excluded_trips": star_sql.FACT_EXCLUDED_TRIPS,
     "trip_anomaly_counts": star_sql.TRIP_ANOMALY_COUNTS,
     "check_bronze_tables": raw_sql.CHECK_BRONZE_TABLES,

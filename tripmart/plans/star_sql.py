@@ -154,3 +154,46 @@ UNION ALL SELECT service_id, 'negative_distance', CAST(count_if(trip_distance <
 UNION ALL SELECT service_id, 'null_vendor', CAST(count_if(vendor_id IS NULL) AS BIGINT) FROM stg GROUP BY service_id
 """
 )
+
+# The 22 silver checks of the star: not-NULL counts, repeated keys, unknown service labels.
+CHECK_SILVER_STAR = (
+    STAR_CTES
+    + """
+, nn AS (
+    SELECT 'fat_trips' AS t, 'fat_key' AS c, count(*) - count(fat_key) AS o FROM fact
+    UNION ALL SELECT 'fat_trips', 'vendor_key', count(*) - count(vendor_key) FROM fact
+    UNION ALL SELECT 'fat_trips', 'ratecode_key', count(*) - count(ratecode_key) FROM fact
+    UNION ALL SELECT 'fat_trips', 'payment_key', count(*) - count(payment_key) FROM fact
+    UNION ALL SELECT 'fat_trips', 'service_key', count(*) - count(service_key) FROM fact
+    UNION ALL SELECT 'fat_trips', 'pu_zone_key', count(*) - count(pu_zone_key) FROM fact
+    UNION ALL SELECT 'fat_trips', 'do_zone_key', count(*) - count(do_zone_key) FROM fact
+    UNION ALL SELECT 'dim_payments', 'payment_desc', count(*) - count(payment_desc) FROM dim_payments
+    UNION ALL SELECT 'dim_ratecodes', 'ratecode_desc', count(*) - count(ratecode_desc) FROM dim_ratecodes
+    UNION ALL SELECT 'dim_services', 'service_desc', count(*) - count(service_desc) FROM dim_services
+    UNION ALL SELECT 'dim_vendors', 'vendor_desc', count(*) - count(vendor_desc) FROM dim_vendors
+    UNION ALL SELECT 'dim_pu_zones', 'pu_location_id', count(*) - count(pu_location_id) FROM dim_pu_zones
+    UNION ALL SELECT 'dim_do_zones', 'do_location_id', count(*) - count(do_location_id) FROM dim_do_zones
+    UNION ALL SELECT 'dim_calendar', 'date', count(*) - count(date) FROM dim_calendar
+), uq AS (
+    SELECT 'dim_payments' AS t, 'payment_id' AS c, (SELECT count(*) FROM (SELECT payment_id FROM dim_payments
+        WHERE payment_id IS NOT NULL GROUP BY payment_id HAVING count(*) > 1)) AS o
+    UNION ALL SELECT 'dim_ratecodes', 'ratecode_id', (SELECT count(*) FROM (SELECT ratecode_id FROM dim_ratecodes
+        WHERE ratecode_id IS NOT NULL GROUP BY ratecode_id HAVING count(*) > 1))
+    UNION ALL SELECT 'dim_services', 'service_id', (SELECT count(*) FROM (SELECT service_id FROM dim_services
+        WHERE service_id IS NOT NULL GROUP BY service_id HAVING count(*) > 1))
+    UNION ALL SELECT 'dim_vendors', 'vendor_id', (SELECT count(*) FROM (SELECT vendor_id FROM dim_vendors
+        WHERE vendor_id IS NOT NULL GROUP BY vendor_id HAVING count(*) > 1))
+    UNION ALL SELECT 'dim_pu_zones', 'pu_zone_key', (SELECT count(*) FROM (SELECT pu_zone_key FROM dim_pu_zones
+        WHERE pu_zone_key IS NOT NULL GROUP BY pu_zone_key HAVING count(*) > 1))
+    UNION ALL SELECT 'dim_do_zones', 'do_zone_key', (SELECT count(*) FROM (SELECT do_zone_key FROM dim_do_zones
+        WHERE do_zone_key IS NOT NULL GROUP BY do_zone_key HAVING count(*) > 1))
+    UNION ALL SELECT 'dim_calendar', 'date_key', (SELECT count(*) FROM (SELECT date_key FROM dim_calendar
+        WHERE date_key IS NOT NULL GROUP BY date_key HAVING count(*) > 1))
+)
+SELECT t AS table_name, 'not_null' AS check_name, c AS column_name, CAST(o AS BIGINT) AS observed, o = 0 AS passed FROM nn
+UNION ALL SELECT t, 'unique', c, CAST(o AS BIGINT), o = 0 FROM uq
+UNION ALL SELECT 'dim_services', 'accepted_values', 'service_desc', CAST(count(DISTINCT service_desc) AS BIGINT),
+       count(DISTINCT service_desc) = 0
+FROM dim_services WHERE service_desc IS NOT NULL AND service_desc NOT IN ('GREEN', 'YELLOW')
+"""
+)
