@@ -48,21 +48,12 @@ def aggregate_total(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
 def share_of_total(df: DataFrame, measure: str, name: str = "share_pct") -> DataFrame:
     """Each row's percentage of the column total, unrounded.
 
-    The total is a one-row aggregate joined back to every row, so the rows
-    never meet in one task. A zero or NULL total gives a NULL share.
+    The total is a scalar subquery (one value computed by its own small
+    aggregate), so the rows never meet in one task and nothing is joined.
+    A zero or NULL total gives a NULL share.
     """
-    total = df.agg(F.sum(measure).alias("__total"))
-    return (
-        df.crossJoin(F.broadcast(total))
-        .withColumn(
-            name,
-            F.when(
-                F.col("__total") != 0,
-                F.lit(100.0) * F.col(measure).cast("double") / F.col("__total").cast("double"),
-            ),
-        )
-        .drop("__total")
-    )
+    total = df.agg(F.sum(measure).cast("double")).scalar()
+    return df.withColumn(name, F.when(total != 0, F.lit(100.0) * F.col(measure).cast("double") / total))
 
 
 def top_k(df: DataFrame, measure: str, label: str, k: int = 5) -> DataFrame:

@@ -439,11 +439,9 @@ def heavy_pickup_zones(star: Star, sl: Slice = ALL, min_share: float = 0.02) ->
     ``est_trips`` is therefore exact.
     """
     per_name = by_label(star, slice_trips(star, sl), "dim_pu_zones", "pu_zone_key", ["zone"], [COUNT])
-    total = per_name.agg(F.sum("total_trips").alias("n"))
-    return (
-        per_name.crossJoin(F.broadcast(total))
-        .where(F.col("total_trips") >= F.col("n") * F.lit(min_share))
-        .select(F.col("zone").alias("pickup_zone"), F.col("total_trips").alias("est_trips"))
+    total = per_name.agg(F.sum("total_trips")).scalar()
+    return per_name.where(F.col("total_trips") >= total * F.lit(min_share)).select(
+        F.col("zone").alias("pickup_zone"), F.col("total_trips").alias("est_trips")
     )
 
 
