@@ -221,3 +221,15 @@ def test_silver_export_reads_back_every_table(spark, sf0001):
         assert written[name] == df.count(), name
     back = spark.read.parquet(f"{store.root}/export/fat_trips").drop("year", "month")
     assert back.exceptAll(built.star.fact).count() == 0 and built.star.fact.exceptAll(back).count() == 0
+
+
+def test_compaction_keeps_the_current_rows(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    df = spark.createDataFrame([("a", "2023-01", 1), ("c", "2023-02", 3)], "k string, m string, v int")
+    store.replace(df, "silver", "t", partition_by="m")
+    batch = spark.createDataFrame([("b", 2)], "k string, v int")
+    store.upsert_partitioned(batch, "silver", "t", "k", "m", F.lit("2023-01"))
+    before = sorted(map(tuple, store.read("silver", "t").collect()))
+    store.compact("silver", "t", "m", F.when(F.col("k") == "c", "2023-02").otherwise("2023-01"))
+    assert sorted(map(tuple, store.read("silver", "t").collect())) == before
+    assert all("snapshot-00000003" in p for p in store.partitions("silver", "t").values())

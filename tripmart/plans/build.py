@@ -91,6 +91,11 @@ def store_silver(store: TableStore, df: DataFrame, name: str, incremental: bool)
     return store.replace(df, "silver", name)
 
 
+def compact_fact(store: TableStore) -> DataFrame:
+    """Fold the fact's partial versions into one full snapshot (maintenance)."""
+    return store.compact("silver", "fat_trips", FACT_PARTITION, pickup_month())
+
+
 def export_silver(star: Star, root: str) -> DataFrame:
     """Export the eight silver tables; one row per written partition.
 

@@ -153,6 +153,24 @@ class TableStore:
         ).parquet(path)
         return self.read(layer, name)
 
+    def compact(self, layer: str, name: str, partition_by: str | None = None, partition: Column | None = None):
+        """Write the current content as one new full snapshot.
+
+        After many partial replaces, readers list many version folders; a
+        compacted table is read from one. Partitions are files as they stand,
+        so the rewrite needs no shuffle; ``partition`` recomputes the
+        partition column, which is not stored inside the files.
+        """
+        current = self.read(layer, name)
+        if partition_by is None:
+            return self.replace(current, layer, name)
+        path = self._next_path(layer, name, "snapshot")
+        current.withColumn(partition_by, partition).write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(
+            partition_by
+        ).parquet(path)
+        fs.write_text(self.spark, fs.join(path, "_schema.json"), current.schema.json())
+        return self.read(layer, name)
+
     def create_if_absent(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Store ``df`` only when the table does not exist yet; return the table."""
         current = self.read_or_none(layer, name)
