@@ -13,6 +13,9 @@ star the scheduled job stored.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans import analysis, reports
@@ -26,7 +29,7 @@ from tripmart.sources import fs
 from tripmart.sources.export import export_partitioned, read_export
 from tripmart.sources.listing import FEED_SLUGS, discover_links_by_suffix, discover_links_by_title, trip_file_links
 from tripmart.sources.readers import load_parquet_files
-from tripmart.sources.store import TableStore, new_store
+from tripmart.sources.store import TableStore, new_store, session_work_root
 from tripmart.streaming.fact_stream import run_fact_upsert_stream
 from tripmart.streaming.staging_stream import (
     StreamPaths,
@@ -62,20 +65,53 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-# --- the star, built once per session and folder ----------------------------------
+# --- the star, built once per input and then read ---------------------------------
 
 _STARS: dict[tuple[str, str], str] = {}
 
 
+def _code_signature() -> str:
+    """Hash of this package's source, so a star built by other code is never reused."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha256()
+    for d, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(d, f), "rb") as fh:
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
+def input_signature(spark: SparkSession, data_dir: str) -> str:
+    """A short hash of the star's inputs (paths, sizes, modification times) and of this code."""
+    parts = [fs.signature(spark, table_path(data_dir, t)) for t in (YELLOW, GREEN, ZONES)]
+    parts.append(_code_signature())
+    return hashlib.sha256("|".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
 def star_store(spark: SparkSession, data_dir: str) -> TableStore:
-    """The store holding the star built from ``data_dir`` (built on first use)."""
+    """The store holding the star built from ``data_dir``, built on first use.
+
+    Stars are stored under the session's work folder in a folder named by a
+    signature of their input files, so any later session reading the same,
+    unchanged inputs reads the stored star. A store whose fact was never
+    committed (a build that stopped) is not reused.
+    """
     key = (spark.conf.get("spark.app.id", ""), data_dir.rstrip("/"))
     root = _STARS.get(key)
     if root is not None:
         store = TableStore(spark, root)
         if store.exists("silver", "fat_trips"):
             return store
-    store = new_store(spark, "star")
+    label = f"star-{input_signature(spark, data_dir)}"
+    base = fs.join(session_work_root(spark), "tripmart")
+    for name in fs.list_dir_names(spark, base):
+        if name.startswith(label + "-"):
+            store = TableStore(spark, fs.join(base, name))
+            if store.exists("silver", "fat_trips"):
+                _STARS[key] = store.root
+                return store
+    store = new_store(spark, label)
     build_star(
         store,
         read_table(spark, data_dir, YELLOW),

@@ -51,6 +51,22 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, as text."""
+    sc = _gateway(spark)
+    if sc is None:
+        local = _local(path)
+        st = os.stat(local)
+        size = st.st_size
+        if os.path.isdir(local):
+            size = sum(os.path.getsize(os.path.join(d, f)) for d, _, fs_ in os.walk(local) for f in fs_)
+        return f"{path}:{size}:{int(st.st_mtime * 1000)}"
+    fs, p, _ = _jvm_fs(sc, path)
+    status = fs.getFileStatus(p)
+    size = fs.getContentSummary(p).getLength() if status.isDirectory() else status.getLen()
+    return f"{path}:{size}:{status.getModificationTime()}"
+
+
 def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path``; empty when it is absent."""
     sc = _gateway(spark)
