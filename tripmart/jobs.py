@@ -7,8 +7,8 @@ returns a DataFrame. Jobs that store tables do so in a fresh store under the
 session's shared work folder (``spark.checkpoint.dir``).
 
 Reports read the star built from the folder's tables. The star is built once
-per session and input folder and then only read, as the dashboard reads the
-star the scheduled job stored.
+per set of inputs (and version of this code) and then only read, as the
+dashboard reads the star the scheduled job stored.
 """
 
 from __future__ import annotations
