@@ -30,8 +30,9 @@ from tripmart.plans.star import (
     FACT_COLUMNS,
     SILVER_KEYS,
     Star,
-    build_dimensions,
+    dimensions_of_values,
     fact_trips,
+    observed_values,
 )
 from tripmart.sources import fs
 from tripmart.sources.export import export_partitioned
@@ -167,8 +168,10 @@ def build_star(
     staged_zones = store.replace(stage_zones(zones, run_ts), "staging", "stg_taxi_zones")
     done("stg_taxi_zones")
 
+    # One pass over the staged trips collects every value the dimensions need.
+    values = store.replace(observed_values(staged), "staging", "trip_values")
     dims = {}
-    for name, df in build_dimensions(staged, staged_zones, run_ts).items():
+    for name, df in dimensions_of_values(values, staged_zones, run_ts).items():
         dims[name] = store_silver(store, df, name, incremental)
         done(name)
     dim_rows = row_counts(dims)

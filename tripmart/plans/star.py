@@ -73,14 +73,59 @@ def _with_vendor(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("vendor_id").isNotNull())
 
 
+# Columns whose observed values the dimensions are built from.
+_VALUE_COLUMNS = ("vendor_id", "service_id", "payment_id", "ratecode_id", "pu_location_id", "do_location_id")
+_VALUE_GROUPING = ("has_vendor", *_VALUE_COLUMNS, "date")
+
+
+def observed_values(trips: DataFrame) -> DataFrame:
+    """Every value the dimensions need, from one pass over the staged trips.
+
+    A grouping-sets aggregate yields, in one scan, the distinct ids of each
+    code and location column (flagged by whether the trip has a vendor) and
+    the distinct pickup dates. Each task reduces its rows to these few values
+    before the shuffle, so the result is small whatever the trip volume.
+    """
+    t = trips.select(
+        F.col("vendor_id").isNotNull().alias("has_vendor"),
+        *_VALUE_COLUMNS,
+        F.col("pickup_datetime").cast("date").alias("date"),
+    )
+    sets = [[F.col("has_vendor"), F.col(c)] for c in _VALUE_COLUMNS] + [[F.col("date")]]
+    return t.groupingSets(sets, *[F.col(c) for c in _VALUE_GROUPING]).agg(F.grouping_id().alias("gid"))
+
+
+def _grouping_id(*present: str) -> int:
+    n = len(_VALUE_GROUPING)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_VALUE_GROUPING) if c not in present)
+
+
+def values_with_vendor(values: DataFrame, column: str) -> DataFrame:
+    """Distinct non-NULL values of ``column`` on trips with a vendor."""
+    return values.where(
+        (F.col("gid") == _grouping_id("has_vendor", column)) & F.col("has_vendor") & F.col(column).isNotNull()
+    ).select(column)
+
+
+def pickup_dates(values: DataFrame) -> DataFrame:
+    """Distinct pickup dates of all staged trips."""
+    return values.where(F.col("gid") == _grouping_id("date")).select("date")
+
+
 def coded_dimension(trips: DataFrame, name: str, run_ts) -> DataFrame:
     """Observed non-NULL codes of trips with a vendor, keyed and labelled.
 
     The distinct runs as a partial aggregate in every task, so only a few
     codes per task cross the network whatever the trip volume.
     """
-    id_col, key_col, domain = CODED_DIMENSIONS[name]
+    id_col = CODED_DIMENSIONS[name][0]
     ids = _with_vendor(trips).where(F.col(id_col).isNotNull()).select(id_col).distinct()
+    return coded_dimension_of_ids(ids, name, run_ts)
+
+
+def coded_dimension_of_ids(ids: DataFrame, name: str, run_ts) -> DataFrame:
+    """Keys and labels for distinct ids of one coded dimension."""
+    id_col, key_col, domain = CODED_DIMENSIONS[name]
     return ids.select(
         surrogate_key(id_col).alias(key_col),
         F.col(id_col),
@@ -112,6 +157,11 @@ def zone_dimension(zones: DataFrame, trips: DataFrame, side: str, run_ts) -> Dat
     once however many trips use it (and twice if the lookup lists it twice).
     """
     used = _with_vendor(trips).select(F.col(f"{side}_location_id").alias("location_id"))
+    return zone_dimension_of_ids(zones, used, side, run_ts)
+
+
+def zone_dimension_of_ids(zones: DataFrame, used: DataFrame, side: str, run_ts) -> DataFrame:
+    """Staged zone rows whose ``location_id`` is among the ``used`` ids."""
     members = observed_members(zones, used, "location_id")
     return members.select(
         F.col("zone_key").alias(f"{side}_zone_key"),
@@ -135,6 +185,11 @@ def dim_do_zones(zones: DataFrame, trips: DataFrame, run_ts) -> DataFrame:
 def dim_calendar(trips: DataFrame, run_ts, weekend=None) -> DataFrame:
     """One row per observed pickup date (all staged trips), with date parts."""
     dates = trips.select(F.col("pickup_datetime").cast("date").alias("date")).distinct()
+    return calendar_of_dates(dates, run_ts, weekend)
+
+
+def calendar_of_dates(dates: DataFrame, run_ts, weekend=None) -> DataFrame:
+    """Calendar rows for distinct dates: key, date parts and weekend flags."""
     parts = date_parts("date")
     flags = weekend_flags(parts["day_of_week"]) if weekend is None else weekend_flags(parts["day_of_week"], weekend)
     return dates.select(
@@ -146,6 +201,21 @@ def dim_calendar(trips: DataFrame, run_ts, weekend=None) -> DataFrame:
     )
 
 
+def dimensions_of_values(values: DataFrame, zones: DataFrame, run_ts) -> dict[str, DataFrame]:
+    """The seven dimensions from the table of ``observed_values`` and staged zones."""
+    dims = {
+        name: coded_dimension_of_ids(values_with_vendor(values, spec[0]), name, run_ts)
+        for name, spec in CODED_DIMENSIONS.items()
+    }
+    for side in ("pu", "do"):
+        used = values_with_vendor(values, f"{side}_location_id").select(
+            F.col(f"{side}_location_id").alias("location_id")
+        )
+        dims[f"dim_{side}_zones"] = zone_dimension_of_ids(zones, used, side, run_ts)
+    dims["dim_calendar"] = calendar_of_dates(pickup_dates(values), run_ts)
+    return dims
+
+
 def build_dimensions(trips: DataFrame, zones: DataFrame, run_ts) -> dict[str, DataFrame]:
     """The seven dimensions from staged trips and staged zones."""
     return {
