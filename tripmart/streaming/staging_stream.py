@@ -159,8 +159,11 @@ def run_staging_stream(
 
     One streaming query per feed, each with its own checkpoint, so a restart
     resumes every feed where it stopped. With ``available_now`` the queries
-    process what has landed and stop; otherwise they keep running and the
-    caller owns the returned queries.
+    process what has landed and stop, one feed after the other; otherwise
+    they keep running side by side and the caller owns the returned queries.
+    Feeds never share staged rows (their service ids differ), so side-by-side
+    queries only contend for the small counts table: a clashing upsert fails
+    its micro-batch, which Spark retries from the checkpoint.
     """
     queries = []
     for feed, source in sources.items():
