@@ -162,8 +162,8 @@ def run_staging_stream(
     process what has landed and stop, one feed after the other; otherwise
     they keep running side by side and the caller owns the returned queries.
     Feeds never share staged rows (their service ids differ), so side-by-side
-    queries only contend for the small counts table: a clashing upsert fails
-    its micro-batch, which Spark retries from the checkpoint.
+    queries only contend for the small counts table: a clashing upsert stops
+    its query, and restarting it from its checkpoint replays the micro-batch.
     """
     queries = []
     for feed, source in sources.items():
