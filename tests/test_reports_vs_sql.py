@@ -32,6 +32,7 @@ CASES = {
     "avg_tip_by_payment": reports_sql.AVG_TIP_BY_PAYMENT,
     "trips_by_pickup_hour": reports_sql.TRIPS_BY_PICKUP_HOUR,
     "airport_pickup_share_by_month": reports_sql.AIRPORT_PICKUP_SHARE_BY_MONTH,
+    "fare_per_km_by_ratecode": reports_sql.FARE_PER_KM_BY_RATECODE,
     "reversal_key_groups": star_sql.REVERSAL_KEY_GROUPS,
     "check_silver_star": star_sql.CHECK_SILVER_STAR,
     "fact_excluded_trips": star_sql.FACT_EXCLUDED_TRIPS,

@@ -651,3 +651,7 @@ def trips_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_pickup_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.airport_pickup_share_by_month(star(spark, data_dir))
+
+
+def fare_per_km_by_ratecode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fare_per_km_by_ratecode(star(spark, data_dir))

@@ -627,3 +627,21 @@ def airport_pickup_share_by_month(star: Star, sl: Slice = ALL) -> DataFrame:
         "airport_trips",
         (F.lit(100.0) * F.col("airport_trips") / F.col("total_trips")).alias("airport_share_pct"),
     ).orderBy("year", "month")
+
+
+def fare_per_km_by_ratecode(star: Star, sl: Slice = ALL) -> DataFrame:
+    """Fare per kilometre per rate code label, over trips with a positive distance.
+
+    Kilometres and fares are summed per rate code key first; labels that
+    several codes share merge before the ratio is taken.
+    """
+    measures = [COUNT, Measure("total_km", "sum", "trip_distance_km"), Measure("total_fare", "sum", "fare_amount")]
+    moving = slice_trips(star, sl).where(F.col("trip_distance_km") > 0)
+    agg = by_label(star, moving, "dim_ratecodes", "ratecode_key", ["ratecode_desc"], measures)
+    return agg.select(
+        "ratecode_desc",
+        "total_trips",
+        "total_km",
+        "total_fare",
+        F.try_divide(F.col("total_fare"), F.col("total_km")).alias("fare_per_km"),
+    )

@@ -235,3 +235,15 @@ FROM fact f JOIN dim_calendar c ON CAST(f.pickup_datetime AS DATE) = c.date
 GROUP BY c.year, c.month ORDER BY c.year, c.month
 """
 )
+
+# Fare per kilometre per rate code label over trips with a positive distance.
+FARE_PER_KM_BY_RATECODE = (
+    STAR_CTES
+    + """
+SELECT r.ratecode_desc, count(*) AS total_trips, sum(f.trip_distance_km) AS total_km,
+       sum(f.fare_amount) AS total_fare, sum(f.fare_amount) / sum(f.trip_distance_km) AS fare_per_km
+FROM fact f LEFT JOIN dim_ratecodes r ON f.ratecode_key = r.ratecode_key
+WHERE f.trip_distance_km > 0
+GROUP BY r.ratecode_desc
+"""
+)
