@@ -262,18 +262,14 @@ def top_dropoff_zones(star: Star, sl: Slice = ALL, k: int = 5) -> DataFrame:
 
 def trips_by_service_month(star: Star, sl: Slice = ALL) -> DataFrame:
     """Trips per service label and pickup month, the lead monthly chart."""
-    sliced = slice_trips(star, sl)
-    agg = by_calendar(
-        star,
-        sliced,
-        ["service_key", "year", "month", "month_name"],
-        [Measure("total_trip", "count")],
-        fact_keys=["service_key"],
-    )
-    labelled = agg.join(star.dim("dim_services", "service_key", "service_desc", distinct=True), "service_key")
-    out = labelled.groupBy("service_desc", "year", "month", "month_name").agg(
-        F.sum("total_trip").cast("long").alias("total_trip")
+    measures = [Measure("total_trip", "count")]
+    per_day = slice_trips(star, sl).groupBy(
+        F.col("pickup_datetime").cast("date").alias("date"), "service_key"
+    ).agg(*_partial(measures))
+    labelled = per_day.join(star.dim("dim_calendar", "date", "year", "month", "month_name"), "date").join(
+        star.dim("dim_services", "service_key", "service_desc", distinct=True), "service_key"
     )
+    out = labelled.groupBy("service_desc", "year", "month", "month_name").agg(*_final(measures))
     return out.select(
         "total_trip", "service_desc", year_month_label("year", "month_name").alias("year_month"), "month", "year"
     ).orderBy("year", "month", "service_desc")
