@@ -107,18 +107,14 @@ def by_calendar(
     sliced: DataFrame,
     keys: Sequence[str],
     measures: Sequence[Measure],
-    fact_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Measures per calendar attributes (and optional fact key columns).
+    """Measures per calendar attributes.
 
-    The fact is first reduced to one row per pickup date (and fact key); the
-    calendar dimension then supplies year, month, weekday and the rest.
+    The fact is first reduced to one row per pickup date; the calendar
+    dimension then supplies year, month, weekday and the rest.
     """
-    per_date = sliced.groupBy(F.col("pickup_datetime").cast("date").alias("date"), *fact_keys).agg(
-        *_partial(measures)
-    )
-    cal_cols = [k for k in keys if k not in fact_keys]
-    cal = star.dim("dim_calendar", "date", *cal_cols)
+    per_date = sliced.groupBy(F.col("pickup_datetime").cast("date").alias("date")).agg(*_partial(measures))
+    cal = star.dim("dim_calendar", "date", *keys)
     return per_date.join(cal, "date").groupBy(*keys).agg(*_final(measures))
 
 
