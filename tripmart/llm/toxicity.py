@@ -30,8 +30,10 @@ CLASSIFIERS = 4
 # Most examples of either kind that each classifier is trained on, in expectation.
 TOXIC_EXAMPLES = 2_000
 UNLABELLED_EXAMPLES = 8_000
-# A word takes part if it stands in so many of a classifier's toxic examples, and this many times more often than elsewhere.
+# A feature takes part if it stands in so many of a classifier's toxic examples and in such a share
+# of them, and this many times more often than elsewhere.
 LEAST_TEXTS = 4
+LEAST_SHARE = 0.01
 LEAST_RATIO = 3.0
 STEPS = 400
 RATE = 0.05
@@ -65,42 +67,50 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["part"], batch["confirmed"], rows], names=["part", "confirmed", "features"])
 
 
+def _length(features: np.ndarray) -> float:
+    """A long text holds more words by chance, which the classifier weighs by this."""
+    return float(np.log1p(len(features)) / 4)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def train(examples: list[np.ndarray], confirmed: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """Features, weights and bias of one classifier, by descent on the non-negative risk."""
+def train(examples: list[np.ndarray], confirmed: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Features and weights of one classifier, by descent on the non-negative risk.
+
+    The last two weights are those of the text's length and the bias.
+    """
+    lengths = np.array([_length(e) for e in examples])
     row = np.repeat(np.arange(len(examples)), [len(e) for e in examples])
     column = np.concatenate([*examples, np.zeros(0, np.int32)]).astype(np.int64)
     toxic = np.bincount(column, confirmed[row], FEATURES)
     others = np.bincount(column, ~confirmed[row], FEATURES)
     ratio = (toxic / max(1, confirmed.sum())) / ((others + 1) / max(1, (~confirmed).sum()))
-    chosen = np.flatnonzero((toxic >= LEAST_TEXTS) & (ratio >= LEAST_RATIO))
+    chosen = np.flatnonzero((toxic >= max(LEAST_TEXTS, LEAST_SHARE * confirmed.sum())) & (ratio >= LEAST_RATIO))
     place = np.full(FEATURES, -1)
     place[chosen] = np.arange(len(chosen))
     keep = place[column] >= 0
     row, column = row[keep], place[column[keep]]
-    weights, bias = np.zeros(len(chosen)), -1.0
-    first, second = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
+    weights = np.r_[np.zeros(len(chosen) + 1), -1.0]
+    first, second = np.zeros(len(weights)), np.zeros(len(weights))
     share = np.where(confirmed, 1 / max(1, confirmed.sum()), 1 / max(1, (~confirmed).sum()))
     for step in range(1, STEPS + 1):
-        output = bias + np.bincount(row, weights[column], len(examples))
+        output = weights[-1] + weights[-2] * lengths + np.bincount(row, weights[column], len(examples))
         # With the logistic loss, a text's pull towards either class is its gap to that class.
         as_toxic, as_clean = _sigmoid(output) - 1, _sigmoid(output)
         clean_loss = np.logaddexp(0, output) * share
         clean_risk = clean_loss[~confirmed].sum() - prior * clean_loss[confirmed].sum()
         clean = np.where(confirmed, -prior * as_clean, as_clean) * share
         pull = np.where(confirmed, prior * as_toxic * share, 0) + clean if clean_risk >= 0 else -clean
-        slope = np.r_[np.bincount(column, pull[row], len(chosen)) + 1e-4 * weights, pull.sum()]
+        slope = np.r_[np.bincount(column, pull[row], len(chosen)) + 1e-4 * weights[:-2], pull @ lengths, pull.sum()]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
-        move = RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-        weights, bias = weights - move[:-1], bias - move[-1]
-    return chosen, weights, float(bias)
+        weights = weights - RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+    return chosen, weights
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """Weights and bias from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 1, 0 or null).
+def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Weights of all features, of the length and the bias, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 1, 0 or null).
 
     Documents labelled 1 are the confirmed examples, all documents are the
     unlabelled mix, and the class prior is the share of 1 among the labels.
@@ -110,8 +120,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marked, toxic = labels.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    weights = np.zeros(FEATURES + 2, np.float32)
+    weights[-1] = -5.0
     if not toxic:
-        return np.zeros(FEATURES, np.float32), -5.0
+        return weights
     draw = F.xxhash64("doc_id")
     part, chance = F.pmod(draw, F.lit(CLASSIFIERS)).cast("int"), F.pmod(F.shiftright(draw, 8), F.lit(1_000_000))
 
@@ -128,28 +140,23 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
 
     def train_part(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("confirmed", kind="stable")
-        chosen, weight, own_bias = train(list(rows.features), rows.confirmed.to_numpy(bool), toxic / marked)
-        return pd.DataFrame({"feature": np.r_[chosen, -1], "weight": np.r_[weight, own_bias]})
+        chosen, weight = train(list(rows.features), rows.confirmed.to_numpy(bool), toxic / marked)
+        return pd.DataFrame({"feature": np.r_[chosen, FEATURES, FEATURES + 1], "weight": weight})
 
     trained = examples.groupBy("part").applyInPandas(train_part, "feature long, weight double")
-    means = trained.groupBy("feature").agg(F.sum("weight"), F.count("*")).orderBy("feature").collect()
-    if not means:
-        return np.zeros(FEATURES, np.float32), -5.0
-    _, bias, parts = means[0]
-    weights = np.zeros(FEATURES, np.float32)
-    for feature, weight, _ in means[1:]:
-        weights[feature] = weight / parts
-    return weights, bias / parts
+    means = trained.groupBy("feature").agg(F.sum("weight"), F.count("*")).orderBy(F.desc("feature")).collect()
+    for feature, weight, _ in means:  # the bias, which every classifier has, comes first
+        weights[feature] = weight / means[0][2]
+    return weights
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.7 on) to every row; null texts count as empty."""
-    weights, bias = model
     docs = docs.drop("score", "predicted")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            output = np.array([bias + weights[f].sum() for f in word_features(batch["text"])])
+            output = np.array([weights[-1] + weights[-2] * _length(f) + weights[f].sum() for f in word_features(batch["text"])])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_sigmoid(output), pa.float64())], names=[*batch.schema.names, "score"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
