@@ -19,13 +19,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces remembered per worker, and the longest piece worth remembering, in characters.
-REMEMBERED = 400_000
+# Pieces, and pairs of tokens, remembered by a task, and the longest piece worth remembering, in characters.
+REMEMBERED = 300_000
 REMEMBERED_LENGTH = 48
 ROWS = 512
 
@@ -44,7 +44,8 @@ class Encoder(dict):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PATTERN)
-        self.fits: dict[tuple[int | None, int], bool] = {}
+        self.fits: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, list[int]] = {}
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
@@ -62,27 +63,60 @@ class Encoder(dict):
     def encode(self, text: str) -> Iterator[int]:
         return chain.from_iterable(map(self.__getitem__, self.split.findall(text)))
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Merge neighbours of lowest rank until none is left; for the few bytes of one or two tokens."""
+    def _merge(self, data: bytes, until: int = 1) -> list[int]:
+        """Merge neighbours of lowest rank until none is left, or only ``until`` parts; for single tokens."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks) * 2), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank >= len(self.ranks) * 2:
+        while len(parts) > until:
+            merges = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
+            if not merges:
                 break
+            at = min(merges)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
+    def _halves(self, token: int) -> list[int]:
+        """The two tokens of a token's last merge; the token alone if merges never make it or it is one byte."""
+        if token not in self.halves:
+            data = self.tokens[token]
+            made = len(data) > 1 and self._merge(data) == [token]
+            self.halves[token] = self._merge(data, until=2) if made else [token]
+        return self.halves[token]
+
+    def _whole(self, token: int) -> bool:
+        return len(self._halves(token)) == 2 or len(self.tokens[token]) == 1
+
     def _fit(self, left: int | None, right: int) -> bool:
         """Whether the merges leave these two tokens side by side (or the one token whole)."""
+        if left is None:
+            return self._whole(right)
         known = self.fits.get((left, right))
         if known is None:
-            pair = [right] if left is None else [left, right]
-            known = self.fits[left, right] = self._merge(b"".join(self.tokens[t] for t in pair)) == pair
+            if len(self.fits) >= REMEMBERED:
+                self.fits.clear()
+            known = self.fits[left, right] = self._whole(right) and self._apart(left, right)
         return known
 
+    def _apart(self, left: int, right: int) -> bool:
+        """Undo the merges next to the border, latest first: none across it may have been due earlier."""
+        due = len(self.ranks) * 2
+        while True:
+            if self.ranks.get(self.tokens[left] + self.tokens[right], due) < due:
+                return False
+            a, b = self._halves(left), self._halves(right)
+            if len(a) == 2 and (len(b) == 1 or left > right):
+                due, left = left, a[1]
+            elif len(b) == 2:
+                due, right = right + 1, b[0]  # of equal merges the left one comes first
+            else:
+                return True
+
     def _search(self, data: bytes) -> list[int]:
+        letters = data.decode("latin-1")
+        longest = [rank for _, (rank, _) in self.automaton.iter_long(letters)]
+        if all(map(self._fit, [None, *longest], longest)):
+            return longest
         starting: list[list[tuple[int, int]]] = [[] for _ in data]
-        for end, (rank, length) in self.automaton.iter(data.decode("latin-1")):
+        for end, (rank, length) in self.automaton.iter(letters):
             starting[end + 1 - length].append((rank, length))  # shortest first
         ids: list[int] = []
         tried: list[int] = []  # how many of the tokens at each chosen place are still untried
@@ -105,24 +139,6 @@ class Encoder(dict):
         return ids
 
 
-_ENCODERS: dict[int, Encoder] = {}
-
-
-class Vocabulary:
-    """A vocabulary sent to the workers once, and the encoder that each worker makes of it."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        ranks = read_ranks(path)
-        self.key = hash(frozenset(ranks.items()))
-        self.ranks = spark.sparkContext.broadcast(ranks)
-
-    def encoder(self) -> Encoder:
-        if self.key not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[self.key] = Encoder(self.ranks.value)
-        return _ENCODERS[self.key]
-
-
 def _with_column(part: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*part.columns, values], names=[*part.schema.names, name])
 
@@ -134,11 +150,11 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     vocabulary (under a megabyte) is read once and broadcast. An existing
     column named ``ids`` is replaced.
     """
-    vocabulary = Vocabulary(docs.sparkSession, ranks_path)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     docs = docs.drop("ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.encoder()
+        encoder = Encoder(ranks.value)
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 part = batch.slice(start, ROWS)
@@ -152,11 +168,11 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``ids`` stand for; null ids give no bytes."""
-    vocabulary = Vocabulary(encoded.sparkSession, ranks_path)
+    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     encoded = encoded.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary.encoder().tokens.__getitem__
+        token = {rank: token for token, rank in ranks.value.items()}.__getitem__
         for batch in batches:
             for start in range(0, len(batch), ROWS):
                 part = batch.slice(start, ROWS)
