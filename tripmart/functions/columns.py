@@ -21,7 +21,7 @@ KM_PER_MILE = 1.609344
 NEGATIVE_KM_PER_MILE = 0.1609344
 
 # Text form of a timestamp inside a hashed key.
-KEY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+KEY_TIMESTAMP_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -39,8 +39,13 @@ def surrogate_key(*cols: ColumnOrName) -> Column:
 
 
 def timestamp_key_text(c: ColumnOrName) -> Column:
-    """A timestamp as 'YYYY-MM-DD HH:MM:SS' for hashing."""
-    return F.date_format(_col(c), KEY_TIMESTAMP_FORMAT)
+    """A timestamp as 'YYYY-MM-DD HH:MM:SS' for hashing.
+
+    The text is cut from the value as it stands. Formatting a time without a
+    zone would move it into the session's zone first, where hours that the
+    clock skips fall together with others.
+    """
+    return F.substring(_col(c).cast("string"), 1, KEY_TIMESTAMP_LENGTH)
 
 
 def round_measure(c: ColumnOrName, places: int = 2) -> Column:

@@ -14,7 +14,6 @@ dashboard reads the star the scheduled job stored.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,25 +66,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # --- the star, built once per input and then read ---------------------------------
 
-_STARS: dict[tuple[str, str], str] = {}
-
+# Version of the star's model; raise it whenever the same inputs give another star.
+MODEL_VERSION = 2
 
-def _code_signature() -> str:
-    """Hash of this package's source, so a star built by other code is never reused."""
-    root = os.path.dirname(os.path.abspath(__file__))
-    h = hashlib.sha256()
-    for d, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(d, f), "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()
+_STARS: dict[tuple[str, str], str] = {}
 
 
 def input_signature(spark: SparkSession, data_dir: str) -> str:
-    """A short hash of the star's inputs (paths, sizes, modification times) and of this code."""
+    """A short hash of the star's inputs (paths, sizes, modification times) and its model version."""
     parts = [fs.signature(spark, table_path(data_dir, t)) for t in (YELLOW, GREEN, ZONES)]
-    parts.append(_code_signature())
+    parts.append(str(MODEL_VERSION))
     return hashlib.sha256("|".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
@@ -94,16 +84,17 @@ def star_store(spark: SparkSession, data_dir: str) -> TableStore:
 
     Stars are stored under the session's work folder in a folder named by a
     signature of their input files, so any later session reading the same,
-    unchanged inputs reads the stored star. A store whose fact was never
-    committed (a build that stopped) is not reused.
+    unchanged inputs reads the stored star. The signature is taken on every
+    call, so a changed input gets a new star at once. A store whose fact was
+    never committed (a build that stopped) is not reused.
     """
-    key = (spark.conf.get("spark.app.id", ""), data_dir.rstrip("/"))
+    label = f"star-{input_signature(spark, data_dir)}"
+    key = (spark.conf.get("spark.app.id", ""), label)
     root = _STARS.get(key)
     if root is not None:
         store = TableStore(spark, root)
         if store.exists("silver", "fat_trips"):
             return store
-    label = f"star-{input_signature(spark, data_dir)}"
     base = fs.join(session_work_root(spark), "tripmart")
     for name in fs.list_dir_names(spark, base):
         if name.startswith(label + "-"):
@@ -511,6 +502,7 @@ def _two_runs(
     zones_second: str = ZONES,
     progress=None,
     store: TableStore | None = None,
+    fact_needs_checks: bool = True,
 ) -> tuple[TableStore, StarBuild]:
     """Run 1: full build. Run 2: the revised yellow delivery with green,
     every silver table upserted by its key."""
@@ -533,6 +525,7 @@ def _two_runs(
         incremental=True,
         export_root=fs.join(store.root, "export"),
         progress=progress,
+        fact_needs_checks=fact_needs_checks,
     )
     return store, built
 
@@ -598,8 +591,12 @@ def upsert_zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_zone_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows whose zone key left the zone dimension after a lookup update."""
-    _, built = _two_runs(spark, data_dir, zones_second=ZONES_UPDATE)
+    """Fact rows whose zone key left the zone dimension after a lookup update.
+
+    The second run upserts the fact even if the new lookup fails its checks,
+    as the orphans show what such an update would do.
+    """
+    _, built = _two_runs(spark, data_dir, zones_second=ZONES_UPDATE, fact_needs_checks=False)
     s = built.star
     return analysis.orphan_zone_facts(s.fact, s.dims["dim_pu_zones"], s.dims["dim_do_zones"])
 

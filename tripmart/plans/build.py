@@ -155,11 +155,14 @@ def build_star(
     incremental: bool = False,
     export_root: str | None = None,
     progress: Callable[[str], None] | None = None,
+    fact_needs_checks: bool = True,
 ) -> StarBuild:
     """Stage, build the dimensions, check them, build the fact, export.
 
     ``progress`` is called with each table's name once it is stored, for
-    logging or for stopping a run at a chosen point.
+    logging or for stopping a run at a chosen point. When a dimension fails
+    its checks the stored fact stays as it is, or starts empty on a first
+    build, unless ``fact_needs_checks`` is off.
     """
     run_ts = run_ts or run_timestamp()
     done = progress or (lambda name: None)
@@ -177,14 +180,14 @@ def build_star(
     dim_rows = row_counts(dims)
 
     dim_checks = run_checks(silver_suite(dims))
-    rebuilt = all_passed(dim_checks)
+    rebuilt = not fact_needs_checks or all_passed(dim_checks)
     if rebuilt:
         fact = store_silver(store, fact_trips(staged, dims, run_ts, dim_rows), "fat_trips", incremental)
         done("fat_trips")
     else:
         fact = store.read_or_none("silver", "fat_trips")
         if fact is None:
-            fact = _empty_fact(store)
+            fact = store.replace(_empty_fact(store), "silver", "fat_trips")
     star = Star(fact=fact, dims=dims, dim_rows=dim_rows, fact_months=fact_month_folders(store))
     checks = run_checks(silver_table_checks("fat_trips", fact)).unionByName(dim_checks)
     exports = export_silver(star, export_root) if export_root else None

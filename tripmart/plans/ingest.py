@@ -36,8 +36,8 @@ BRONZE_TABLES = {
 
 log = logging.getLogger("tripmart.ingest")
 
-# A failed load is tried again, waiting 15 s, then 30 s, 60 s, ...
-LOAD_ATTEMPTS = 5
+# A failed load is tried again up to five times, waiting 15 s, then 30 s, 60 s, ...
+LOAD_ATTEMPTS = 6
 FIRST_RETRY_DELAY_S = 15.0
 
 
