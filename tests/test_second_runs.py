@@ -90,3 +90,23 @@ def test_a_failing_load_is_retried_five_times():
         return "rows"
 
     assert with_retries(load, delay=0) == "rows" and len(calls) == 6
+
+
+def _export_files(root):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")}
+
+
+def test_a_later_build_exports_only_what_it_changes(spark, sf0001, scratch):
+    store = new_store(spark, "later-month")
+    yellow, zones = _read(spark, sf0001, "yellow_trips"), _read(spark, sf0001, "taxi_zones")
+    build_star(store, yellow, None, zones, dt.datetime(2024, 5, 31, tzinfo=dt.timezone.utc), export_root=scratch)
+    before = _export_files(os.path.join(scratch, "fat_trips"))
+    pickup = F.col("tpep_pickup_datetime")
+    batch = yellow.where((F.year(pickup) == 2023) & (F.month(pickup) == 3))
+    june = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    star = build_star(store, batch, None, zones, june, incremental=True, export_root=scratch).star
+    after = _export_files(os.path.join(scratch, "fat_trips"))
+    month = os.path.join("year=2023", "month=3", "")
+    assert {f: t for f, t in before.items() if month not in f} == {f: t for f, t in after.items() if month not in f}
+    assert set(before) != set(after)
+    assert spark.read.parquet(os.path.join(scratch, "fat_trips")).count() == star.fact.count()

@@ -97,17 +97,33 @@ def compact_fact(store: TableStore) -> DataFrame:
     return store.compact("silver", "fat_trips", FACT_PARTITION, pickup_month())
 
 
-def export_silver(star: Star, root: str) -> DataFrame:
+def _fact_to_export(star: Star, path: str, touched: set[str] | None) -> DataFrame:
+    """The fact's rows of the months touched, and of months that the export lacks; all without ``touched``."""
+    if touched is None or not star.fact_months:
+        return star.fact
+    spark = star.fact.sparkSession
+
+    def absent(month: str) -> bool:
+        return not fs.exists(spark, fs.join(path, f"year={int(month[:4])}", f"month={int(month[5:])}"))
+
+    folders = [folder for month, folder in sorted(star.fact_months.items()) if month in touched or absent(month)]
+    return spark.read.schema(star.fact.schema).parquet(*folders) if folders else star.fact.limit(0)
+
+
+def export_silver(star: Star, root: str, touched: set[str] | None = None) -> DataFrame:
     """Export the eight silver tables; one row per written partition.
 
     The fact goes by pickup month, the calendar by its own year and month,
     the other dimensions by the month of their ``created_at``.
+    After an incremental build, ``touched`` names the pickup months to export
+    again; the files of other months stay as they are.
     """
     parts = []
     for name, df in star.tables.items():
         path = fs.join(root, name)
         if name == "fat_trips":
             # The stored fact is read month folder by month folder: no shuffle.
+            df = _fact_to_export(star, path, touched)
             written = export_partitioned(df, path, ts="pickup_datetime", clustered=bool(star.fact_months))
         elif name == "dim_calendar":
             written = export_partitioned(df, path)
@@ -190,5 +206,8 @@ def build_star(
             fact = store.replace(_empty_fact(store), "silver", "fat_trips")
     star = Star(fact=fact, dims=dims, dim_rows=dim_rows, fact_months=fact_month_folders(store))
     checks = run_checks(silver_table_checks("fat_trips", fact)).unionByName(dim_checks)
-    exports = export_silver(star, export_root) if export_root else None
+    exports = None
+    if export_root:
+        touched = {r[0] for r in staged.select(pickup_month()).distinct().collect()} if incremental else None
+        exports = export_silver(star, export_root, touched)
     return StarBuild(star=star, checks=checks, fact_rebuilt=rebuilt, exports=exports)

@@ -39,6 +39,7 @@ def export_partitioned(
     """
     out = with_year_month(df, ts) if ts is not None else df
     out = out.withColumn("year", F.col("year").cast("int")).withColumn("month", F.col("month").cast("int"))
+    written = out.select("year", "month").distinct()
     if not clustered:
         out = out.hint("rebalance", F.col("year"), F.col("month"))
     (
@@ -48,7 +49,7 @@ def export_partitioned(
         .partitionBy("year", "month")
         .parquet(path)
     )
-    return written_partitions(df.sparkSession, path, out.select("year", "month").distinct())
+    return written_partitions(df.sparkSession, path, written)
 
 
 def written_partitions(spark: SparkSession, path: str, partitions: DataFrame) -> DataFrame:
