@@ -54,7 +54,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in shingle_sets(batch["text"]):
             values = _signed(values)
             sizes.append(len(values))
-            kept.append(values[:SKETCH])
+            kept.append(values[:SKETCH].copy())  # a view would hold on to the whole set
             one.append(np.add.reduce(values))
             two.append(np.bitwise_xor.reduce(values * np.int64(0x1B873593) ^ (values >> np.int64(29))))
         columns = [batch["doc_id"], pa.array(sizes, pa.int64()), _arrays(kept)]
