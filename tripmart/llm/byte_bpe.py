@@ -4,7 +4,7 @@ A text is split by the vocabulary's pattern and each piece is encoded on its
 own. Within a piece, an Aho-Corasick automaton over the tokens (bytes mapped
 one to one to Latin-1 characters) finds every token at every place in one
 pass. The encoder takes the longest token at each place and steps back to a
-shorter one whenever two neighbours could not stand side by side after the
+shorter one, a prefix of it, whenever two neighbours could not stand side by side after the
 merges. Whether two tokens are compatible is remembered, so the work stays
 linear in the piece, and the result equals merging by rank.
 """
@@ -12,6 +12,7 @@ linear in the piece, and the result equals merging by rank.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts of ASCII characters only, which the standard library splits in half the time.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 # Pieces, and pairs of tokens, remembered by a task, and the longest piece worth remembering, in characters.
 REMEMBERED = 300_000
 REMEMBERED_LENGTH = 48
@@ -43,12 +46,14 @@ class Encoder(dict):
         super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.split = regex.compile(PATTERN)
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.split = regex.compile(PATTERN).findall
+        self.split_ascii = re.compile(ASCII_PATTERN).findall
+        self.fits: dict[tuple[int | None, int], bool] = {}
         self.halves: dict[int, list[int]] = {}
+        self.prefixes: dict[int, int | None] = {}
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+            self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
@@ -61,7 +66,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.__getitem__, self.split.findall(text)))
+        split = self.split_ascii if text.isascii() else self.split
+        return chain.from_iterable(map(self.__getitem__, split(text)))
 
     def _merge(self, data: bytes, until: int = 1) -> list[int]:
         """Merge neighbours of lowest rank until none is left, or only ``until`` parts; for single tokens."""
@@ -86,15 +92,11 @@ class Encoder(dict):
         return len(self._halves(token)) == 2 or len(self.tokens[token]) == 1
 
     def _fit(self, left: int | None, right: int) -> bool:
-        """Whether the merges leave these two tokens side by side (or the one token whole)."""
-        if left is None:
-            return self._whole(right)
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) >= REMEMBERED:
-                self.fits.clear()
-            known = self.fits[left, right] = self._whole(right) and self._apart(left, right)
-        return known
+        """Whether the merges leave these two tokens side by side (or the one token whole); remembers the answer."""
+        if len(self.fits) >= REMEMBERED:
+            self.fits.clear()
+        fit = self.fits[left, right] = self._whole(right) and (left is None or self._apart(left, right))
+        return fit
 
     def _apart(self, left: int, right: int) -> bool:
         """Undo the merges next to the border, latest first: none across it may have been due earlier."""
@@ -110,33 +112,39 @@ class Encoder(dict):
             else:
                 return True
 
+    def _shorter(self, token: int) -> int | None:
+        """The longest token that this one begins with, other than itself."""
+        if token not in self.prefixes:
+            data = self.tokens[token]
+            shorter = (self.ranks.get(data[:n]) for n in range(len(data) - 1, 0, -1))
+            self.prefixes[token] = next((rank for rank in shorter if rank is not None), None)
+        return self.prefixes[token]
+
     def _search(self, data: bytes) -> list[int]:
-        letters = data.decode("latin-1")
-        longest = [rank for _, (rank, _) in self.automaton.iter_long(letters)]
-        if all(map(self._fit, [None, *longest], longest)):
-            return longest
-        starting: list[list[tuple[int, int]]] = [[] for _ in data]
-        for end, (rank, length) in self.automaton.iter(letters):
-            starting[end + 1 - length].append((rank, length))  # shortest first
+        letters, tokens, fits = data.decode("latin-1"), self.tokens, self.fits
+        longest = self.automaton.iter_long(letters)
         ids: list[int] = []
-        tried: list[int] = []  # how many of the tokens at each chosen place are still untried
-        dead = bytearray(len(data) + 1)
-        place, left = 0, len(starting[0])
-        while place < len(data):
-            while left:
-                left -= 1
-                rank, length = starting[place][left]
-                if not dead[place + length] and self._fit(ids[-1] if ids else None, rank):
-                    ids.append(rank)
-                    tried.append(left)
-                    place += length
-                    left = len(starting[place]) if place < len(data) else 0
-                    break
-            else:
-                dead[place] = 1
-                place -= len(self.tokens[ids.pop()])
-                left = tried.pop()
-        return ids
+        dead: set[int] = set()  # places from which no tokens lead to the end
+        place, left, token = 0, None, next(longest)[1]
+        while True:
+            end = place + len(tokens[token])
+            fit = end not in dead and fits.get((left, token))
+            if fit is None:
+                fit = self._fit(left, token)
+            if fit:
+                ids.append(token)
+                if end == len(data):
+                    return ids
+                place, left, token = end, token, next(longest)[1]
+                continue
+            shorter = self._shorter(token)
+            while shorter is None:
+                dead.add(place)
+                token = ids.pop()
+                place -= len(tokens[token])
+                shorter = self._shorter(token)
+            left, token = ids[-1] if ids else None, shorter
+            longest = self.automaton.iter_long(letters, place + len(tokens[token]))
 
 
 def _with_column(part: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
