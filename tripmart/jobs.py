@@ -2,8 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder that holds the raw tables
 (``yellow_trips``, ``green_trips``, ``yellow_trips_revised``, ``taxi_zones``,
-``taxi_zones_update`` and ``listing_pages``, one Parquet dataset each) and
-returns a DataFrame. Jobs that store tables do so in a fresh store under the
+``taxi_zones_update``, ``listing_pages``, ``yellow_deliveries`` and
+``green_deliveries``, one Parquet dataset each) and returns a DataFrame. Jobs that store tables do so in a fresh store under the
 session's shared work folder (``spark.checkpoint.dir``).
 
 Reports read the star built from the folder's tables. The star is built once
@@ -17,16 +17,24 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans import analysis, reports
+from tripmart.operators.relational import preview, union_feeds
+from tripmart.plans import analysis, deliveries, reports
 from tripmart.plans.build import StarBuild, build_star, load_star, run_timestamp, store_silver
-from tripmart.plans.ingest import ingest_trip_feed, ingest_zone_lookup
+from tripmart.plans.ingest import BRONZE_TABLES, ingest_trip_feed, ingest_zone_lookup, table_profile
 from tripmart.plans.quality import BRONZE_SPECS, bronze_checks, bronze_suite, silver_suite
+from tripmart.plans.reports import ALL, Slice
 from tripmart.plans.staging import stage_zones as stage_zones_of
 from tripmart.plans.star import Star
 from tripmart.plans.star import dim_pu_zones as dim_pu_zones_of
 from tripmart.sources import fs
 from tripmart.sources.export import export_partitioned, read_export
-from tripmart.sources.listing import FEED_SLUGS, discover_links_by_suffix, discover_links_by_title, trip_file_links
+from tripmart.sources.listing import (
+    FEED_SLUGS,
+    discover_links_by_suffix,
+    discover_links_by_title,
+    first_listings,
+    trip_file_links,
+)
 from tripmart.sources.readers import load_parquet_files
 from tripmart.sources.store import TableStore, new_store, session_work_root
 from tripmart.streaming.fact_stream import run_fact_upsert_stream
@@ -67,7 +75,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # --- the star, built once per input and then read ---------------------------------
 
 # Version of the star's model; raise it whenever the same inputs give another star.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 
 _STARS: dict[tuple[str, str], str] = {}
 
@@ -143,56 +151,56 @@ def fresh_build(spark: SparkSession, data_dir: str, export: bool = False) -> tup
 # --- reports -----------------------------------------------------------------------
 
 
-def trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trip_totals(star(spark, data_dir))
+def trip_totals(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.trip_totals(star(spark, data_dir), sl)
 
 
-def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trips_by_month(star(spark, data_dir))
+def trips_by_month(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.trips_by_month(star(spark, data_dir), sl)
 
 
-def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trips_by_weekday(star(spark, data_dir))
+def trips_by_weekday(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.trips_by_weekday(star(spark, data_dir), sl)
 
 
-def trips_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trips_by_vendor(star(spark, data_dir))
+def trips_by_vendor(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.trips_by_vendor(star(spark, data_dir), sl)
 
 
-def extra_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.extra_by_service(star(spark, data_dir))
+def extra_by_service(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.extra_by_service(star(spark, data_dir), sl)
 
 
-def avg_duration_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_duration_by_weekday(star(spark, data_dir))
+def avg_duration_by_weekday(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.avg_duration_by_weekday(star(spark, data_dir), sl)
 
 
-def avg_distance_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_distance_by_quarter(star(spark, data_dir))
+def avg_distance_by_quarter(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.avg_distance_by_quarter(star(spark, data_dir), sl)
 
 
-def trips_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trips_by_payment(star(spark, data_dir))
+def trips_by_payment(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.trips_by_payment(star(spark, data_dir), sl)
 
 
-def avg_amount_by_ratecode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_amount_by_ratecode(star(spark, data_dir))
+def avg_amount_by_ratecode(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.avg_amount_by_ratecode(star(spark, data_dir), sl)
 
 
-def amount_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.amount_by_year(star(spark, data_dir))
+def amount_by_year(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.amount_by_year(star(spark, data_dir), sl)
 
 
-def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_pickup_zones(star(spark, data_dir))
+def top_pickup_zones(spark: SparkSession, data_dir: str, sl: Slice = ALL, k: int = 5) -> DataFrame:
+    return reports.top_pickup_zones(star(spark, data_dir), sl, k)
 
 
-def top_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_dropoff_zones(star(spark, data_dir))
+def top_dropoff_zones(spark: SparkSession, data_dir: str, sl: Slice = ALL, k: int = 5) -> DataFrame:
+    return reports.top_dropoff_zones(star(spark, data_dir), sl, k)
 
 
-def trips_by_service_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trips_by_service_month(star(spark, data_dir))
+def trips_by_service_month(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.trips_by_service_month(star(spark, data_dir), sl)
 
 
 def report_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,48 +215,48 @@ def report_vendor_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_vendor_options(star(spark, data_dir))
 
 
-def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_share(star(spark, data_dir))
+def payment_share(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.payment_share(star(spark, data_dir), sl)
 
 
-def revenue_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_share_by_year(star(spark, data_dir))
+def revenue_share_by_year(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.revenue_share_by_year(star(spark, data_dir), sl)
 
 
-def monthly_revenue_by_service_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_revenue_by_service_vendor(star(spark, data_dir))
+def monthly_revenue_by_service_vendor(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.monthly_revenue_by_service_vendor(star(spark, data_dir), sl)
 
 
-def zone_pair_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.zone_pair_trip_counts(star(spark, data_dir))
+def zone_pair_trip_counts(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.zone_pair_trip_counts(star(spark, data_dir), sl)
 
 
-def trips_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trips_by_pickup_borough(star(spark, data_dir))
+def trips_by_pickup_borough(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.trips_by_pickup_borough(star(spark, data_dir), sl)
 
 
-def weekend_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weekend_trips_by_month(star(spark, data_dir))
+def weekend_trips_by_month(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.weekend_trips_by_month(star(spark, data_dir), sl)
 
 
-def avg_tip_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_tip_by_payment(star(spark, data_dir))
+def avg_tip_by_payment(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.avg_tip_by_payment(star(spark, data_dir), sl)
 
 
-def approx_duration_quantiles_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_duration_quantiles_by_weekday(star(spark, data_dir))
+def approx_duration_quantiles_by_weekday(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.approx_duration_quantiles_by_weekday(star(spark, data_dir), sl)
 
 
-def approx_amount_quantiles_by_ratecode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_amount_quantiles_by_ratecode(star(spark, data_dir))
+def approx_amount_quantiles_by_ratecode(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.approx_amount_quantiles_by_ratecode(star(spark, data_dir), sl)
 
 
-def approx_distinct_zone_pairs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_distinct_zone_pairs_by_month(star(spark, data_dir))
+def approx_distinct_zone_pairs_by_month(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.approx_distinct_zone_pairs_by_month(star(spark, data_dir), sl)
 
 
-def approx_heavy_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.heavy_pickup_zones(star(spark, data_dir))
+def approx_heavy_pickup_zones(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.heavy_pickup_zones(star(spark, data_dir), sl)
 
 
 # --- staging and the star's tables ----------------------------------------------------
@@ -365,17 +373,20 @@ def ingest_taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema, name, rows and columns of the three bronze tables after a load."""
-    store = new_store(spark, "bronze")
-    yellow = _ingest_feed(spark, data_dir, "yellow", store, export=False)
-    green = _ingest_feed(spark, data_dir, "green", store, export=False)
-    zones = _ingest_zones(spark, data_dir, store, export=False)
-    return yellow.profile.unionByName(green.profile).unionByName(zones.profile)
+    """Schema, name, rows and columns of the three bronze tables.
 
+    Bronze tables hold their input rows unchanged, so nothing is copied to count them.
+    """
+    tables = {"yellow": YELLOW, "green": GREEN, "zones": ZONES}
+    profiles = [
+        table_profile(read_table(spark, data_dir, raw), "bronze", BRONZE_TABLES[feed][0]) for feed, raw in tables.items()
+    ]
+    return union_feeds(*profiles)
 
-def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten rows of the loaded yellow trips table."""
-    return _ingest_feed(spark, data_dir, "yellow", export=False).preview
+
+def preview_table(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Any ``n`` rows of the yellow trips table."""
+    return preview(read_table(spark, data_dir, YELLOW), n)
 
 
 def check_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,8 +482,43 @@ def discover_zone_lookup_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_links_by_suffix(read_table(spark, data_dir, LISTING))
 
 
-def select_trip_files_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_file_links(read_table(spark, data_dir, LISTING), 2023, 2024)
+def select_trip_files_by_year(
+    spark: SparkSession, data_dir: str, year_from: int = 2023, year_to: int = 2024
+) -> DataFrame:
+    return trip_file_links(read_table(spark, data_dir, LISTING), year_from, year_to)
+
+
+def find_new_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip files by the page snapshot that listed them first."""
+    return first_listings(read_table(spark, data_dir, LISTING))
+
+
+# --- deliveries ------------------------------------------------------------------------
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {feed: read_table(spark, data_dir, f"{feed}_deliveries") for feed in ("yellow", "green")}
+
+
+def late_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per feed and pickup month, and those delivered in a later month's file."""
+    return deliveries.late_delivery_counts(_deliveries(spark, data_dir))
+
+
+def refresh_month_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored, replaced and written rows of each monthly refresh, per pickup month."""
+    return deliveries.refresh_month_footprint(_deliveries(spark, data_dir), read_table(spark, data_dir, ZONES))
+
+
+def reconcile_revised_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the republished yellow months change, before they are upserted."""
+    return deliveries.reconcile_delivery(read_table(spark, data_dir, YELLOW), _revised_yellow(spark, data_dir))
+
+
+def zone_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts and revenue that the zone lookup update would orphan, per changed zone."""
+    zones, update = (read_table(spark, data_dir, name) for name in (ZONES, ZONES_UPDATE))
+    return deliveries.zone_update_impact(fact_trips(spark, data_dir), zones, update)
 
 
 # --- the scheduled job and its reruns -----------------------------------------------
@@ -601,9 +647,9 @@ def orphan_zone_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.orphan_zone_facts(s.fact, s.dims["dim_pu_zones"], s.dims["dim_do_zones"])
 
 
-def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_bundle(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
     """All thirteen dashboard reports of the default slice, from one pass over the fact."""
-    return reports.report_bundle(star(spark, data_dir))
+    return reports.report_bundle(star(spark, data_dir), sl)
 
 
 # --- streaming -------------------------------------------------------------------------
@@ -642,13 +688,13 @@ def stream_upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_fact_upsert_stream(spark, table_path(data_dir, YELLOW_REVISED), store, zones)
 
 
-def trips_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trips_by_pickup_hour(star(spark, data_dir))
+def trips_by_pickup_hour(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.trips_by_pickup_hour(star(spark, data_dir), sl)
 
 
-def airport_pickup_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.airport_pickup_share_by_month(star(spark, data_dir))
+def airport_pickup_share_by_month(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.airport_pickup_share_by_month(star(spark, data_dir), sl)
 
 
-def fare_per_km_by_ratecode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fare_per_km_by_ratecode(star(spark, data_dir))
+def fare_per_km_by_ratecode(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
+    return reports.fare_per_km_by_ratecode(star(spark, data_dir), sl)

@@ -106,6 +106,8 @@ def ingest_trip_feed(
     spark = store.spark
     table, pickup = BRONZE_TABLES[feed]
     files = selected_feed_files(pages, feed, year_from, year_to)
+    if not files:
+        raise ValueError(f"the listing pages link no {feed} files of {year_from} to {year_to}")
     paths = [locate(u) for u in files]
 
     def load() -> DataFrame:

@@ -77,12 +77,12 @@ YELLOW = FeedSpec("yellow", YELLOW_SERVICE_ID, "tpep_pickup_datetime", "tpep_dro
 GREEN = FeedSpec("green", GREEN_SERVICE_ID, "lpep_pickup_datetime", "lpep_dropoff_datetime", "ehail_fee")
 
 
-def conform_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+def conform_feed(raw: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename a raw feed to the common trip columns and fill the defaults.
 
     NULL passengers become 1 (0 stays 0); NULL fee and congestion surcharge
     become 0; nothing else is filled. ``coalesce`` is used rather than
-    ``fillna`` so a NaN is never replaced.
+    ``fillna`` so a NaN is never replaced. Columns named in ``keep`` stay as they are.
     """
     def c(name: str) -> Column:
         return col_ci(raw, name)
@@ -101,6 +101,7 @@ def conform_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         *[c(m).cast("double").alias(m) for m in MONEY_COLUMNS],
         F.coalesce(c(spec.fee).cast("double"), F.lit(0.0)).alias("fee"),
         F.coalesce(c("congestion_surcharge").cast("double"), F.lit(0.0)).alias("congestion_surcharge"),
+        *[c(name).alias(name) for name in keep],
     )
 
 

@@ -216,19 +216,6 @@ def dimensions_of_values(values: DataFrame, zones: DataFrame, run_ts) -> dict[st
     return dims
 
 
-def build_dimensions(trips: DataFrame, zones: DataFrame, run_ts) -> dict[str, DataFrame]:
-    """The seven dimensions from staged trips and staged zones."""
-    return {
-        "dim_vendors": dim_vendors(trips, run_ts),
-        "dim_services": dim_services(trips, run_ts),
-        "dim_payments": dim_payments(trips, run_ts),
-        "dim_ratecodes": dim_ratecodes(trips, run_ts),
-        "dim_pu_zones": dim_pu_zones(zones, trips, run_ts),
-        "dim_do_zones": dim_do_zones(zones, trips, run_ts),
-        "dim_calendar": dim_calendar(trips, run_ts),
-    }
-
-
 def fact_trips(
     trips: DataFrame,
     dims: Mapping[str, DataFrame],

@@ -10,11 +10,15 @@ is read on its own, and the groups are combined by name.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Files whose schemas are read side by side.
+FOOTERS_AT_ONCE = 16
+
 
 def column_map(df: DataFrame) -> dict[str, str]:
     """Lower-cased column name to the name as spelled in ``df``."""
@@ -105,8 +109,9 @@ def load_parquet_files(
     if not paths:
         raise ValueError("no files to load")
     groups: dict[str, list[str]] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema.simpleString()
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema.simpleString(), paths))
+    for p, schema in zip(paths, schemas):
         groups.setdefault(schema, []).append(p)
     frames = [spark.read.parquet(*ps) for ps in groups.values()]
     if len(frames) == 1 and not casts and not lower_names:

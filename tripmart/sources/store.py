@@ -77,6 +77,10 @@ class TableStore:
         n = versions[-1][0] + 1 if versions else 1
         return fs.join(self.table_path(layer, name), f"{kind}-{n:08d}")
 
+    def _write_schema(self, path: str, stored: DataFrame) -> None:
+        """Note the stored columns beside a snapshot, before it is written, so that one without rows reads back."""
+        fs.write_text(self.spark, f"{path}.schema.json", stored.schema.json())
+
     def current_snapshot(self, layer: str, name: str) -> str | None:
         """Path of the newest complete full snapshot, or None."""
         for _, kind, path in reversed(self._versions(layer, name)):
@@ -109,7 +113,7 @@ class TableStore:
             raise FileNotFoundError(f"table {layer}.{name} is not stored under {self.root}")
         parts = self.partitions(layer, name)
         reader = self.spark.read
-        schema = fs.read_text(self.spark, fs.join(base, "_schema.json"))
+        schema = fs.read_text(self.spark, f"{base}.schema.json")
         if schema:
             reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
         if not parts:
@@ -134,15 +138,13 @@ class TableStore:
         table instead of recomputing the plan that built it.
         """
         path = self._next_path(layer, name, "snapshot")
+        self._write_schema(path, df.drop(partition_by) if partition_by else df)
         if partition_by:
             _by_partition(df, partition_by).write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(
                 partition_by
             ).parquet(path)
         else:
             df.write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(path)
-        # The stored columns, so that a table with no rows still reads back.
-        stored = df.drop(partition_by) if partition_by else df
-        fs.write_text(self.spark, fs.join(path, "_schema.json"), stored.schema.json())
         return self.read(layer, name)
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: str) -> DataFrame:
@@ -165,10 +167,10 @@ class TableStore:
         if partition_by is None:
             return self.replace(current, layer, name)
         path = self._next_path(layer, name, "snapshot")
+        self._write_schema(path, current)
         current.withColumn(partition_by, partition).write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(
             partition_by
         ).parquet(path)
-        fs.write_text(self.spark, fs.join(path, "_schema.json"), current.schema.json())
         return self.read(layer, name)
 
     def create_if_absent(self, df: DataFrame, layer: str, name: str) -> DataFrame:
