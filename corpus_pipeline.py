@@ -18,6 +18,8 @@ from tripmart.operators.relational import broadcast_if_small
 
 # A document needs a main language, one with at least this share of its letters.
 MAIN_LANGUAGE_SHARE = 0.4
+# Texts this much alike add next to nothing to one another in training.
+NEAR_DUPLICATE_PCT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of alike ones, and one row of each id."""
-    groups = near_duplicates(docs)
+    groups = near_duplicates(docs, NEAR_DUPLICATE_PCT)
     rows = groups.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept"))
     rows = Workspace(spark, "near-duplicates").store(rows.where("n > 1 or not kept"), "rows")
     rest = docs.join(broadcast_if_small(rows.select("doc_id")), "doc_id", "left_anti")

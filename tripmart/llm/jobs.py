@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of alike documents that each document belongs to, and the one kept."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents"), threshold_pct=85)
 
 
 def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

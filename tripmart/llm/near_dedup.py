@@ -7,7 +7,8 @@ from one hash function. The work runs in four steps, each on fewer rows:
    Documents with equal sets form a class, which one member represents.
 2. Inverted lists of the retained values show how much of each sketch occurs
    in other documents. A set that is 85 % alike to another shares about as
-   much of its sketch; one that shares under a third is linked with nothing.
+   much of its sketch; one that shares far less than the threshold is linked
+   with nothing.
 3. For the rest, full sets are ordered rarest value first. Two alike sets
    must meet within the first few values of that order, so only those enter
    the inverted lists, where common passages hardly ever appear. In each list
@@ -34,8 +35,11 @@ from tripmart.operators.relational import broadcast_if_small
 
 SKETCH = 64
 THRESHOLD_PCT = 85
-# How far a sketch's estimate may lie below the threshold, over six standard errors of 64 values.
-SLACK_PCT = 30
+
+
+def _least_estimate(threshold_pct: int) -> int:
+    """Lowest estimate, in percent, that a sketch gives of sets at the threshold: seven standard errors below it."""
+    return int(threshold_pct - 7 * (threshold_pct * (100 - threshold_pct) / SKETCH) ** 0.5)
 
 
 def _arrays(rows: list[np.ndarray]) -> pa.Array:
@@ -70,18 +74,18 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["doc_id"], sets], names=["id", "shingles"])
 
 
-def _needed(a: Column, b: Column) -> Column:
+def _needed(a: Column, b: Column, threshold_pct: int) -> Column:
     """Least intersection of two sets of sizes ``a`` and ``b`` that are similar enough, times 100 + threshold."""
-    return (a + b) * F.lit(THRESHOLD_PCT)
+    return (a + b) * F.lit(threshold_pct)
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, threshold_pct: int) -> Column:
     """Whether two sets that first meet at these places of their orders can still be similar enough."""
     rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
-    return rest * F.lit(100 + THRESHOLD_PCT) >= _needed(F.col(f"{a}.n"), F.col(f"{b}.n"))
+    return rest * F.lit(100 + threshold_pct) >= _needed(F.col(f"{a}.n"), F.col(f"{b}.n"), threshold_pct)
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
     """The pairs (a, b) that are similar enough: by union sketch first, then on full sets."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
@@ -92,13 +96,13 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         pairs.join(left, "a")
         .join(right, "b")
-        .where(alike >= F.size(union) * (THRESHOLD_PCT - SLACK_PCT))
-        .where(both * (100 + THRESHOLD_PCT) >= _needed(F.size("x"), F.size("y")))
+        .where(alike >= F.size(union) * _least_estimate(threshold_pct))
+        .where(both * (100 + threshold_pct) >= _needed(F.size("x"), F.size("y"), threshold_pct))
         .select("a", "b")
     )
 
 
-def _meeting_lists(sets: DataFrame, work: Workspace) -> DataFrame:
+def _meeting_lists(sets: DataFrame, work: Workspace, threshold_pct: int) -> DataFrame:
     """Inverted lists (value, id, n, place) of the values in which similar sets must meet.
 
     Values found in one set only come first in a set's order, then the others
@@ -112,7 +116,7 @@ def _meeting_lists(sets: DataFrame, work: Workspace) -> DataFrame:
         .groupBy("id", "n")
         .agg(F.array_sort(F.collect_list(F.struct("sets", "value"))).alias("order"))
         .withColumn("alone", F.col("n") - F.size("order"))
-        .withColumn("first", F.floor(F.col("n") * (100 - THRESHOLD_PCT) / 100).cast("int") + 1 - F.col("alone"))
+        .withColumn("first", F.floor(F.col("n") * (100 - threshold_pct) / 100).cast("int") + 1 - F.col("alone"))
         .where("first > 0")
     )
     return ordered.select("id", "n", "alone", F.posexplode(F.slice("order", F.lit(1), F.col("first")))).select(
@@ -120,17 +124,20 @@ def _meeting_lists(sets: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT) -> DataFrame:
     """Group documents linked by similar text: (doc_id, n_shingles, component_id, kept).
 
     Two documents are linked when 100 times the size of their sets'
-    intersection is at least 85 times that of the union. ``component_id`` is
-    the smallest ``doc_id`` reachable over links; that document is ``kept``.
+    intersection is at least ``threshold_pct`` (50 to 100) times that of the
+    union. ``component_id`` is the smallest ``doc_id`` reachable over links;
+    that document is ``kept``.
     Texts that are null or hold no word have an empty set and are linked with
     nothing. A text of fewer than five words is one shingle. Every input row
     gives one row, repeated rows included; a row without an id is linked with
     nothing, has no component and is kept. Other columns are ignored.
     """
+    if not 50 <= threshold_pct <= 100:
+        raise ValueError(f"threshold_pct must lie between 50 and 100, not at {threshold_pct}")
     work = Workspace(docs.sparkSession, "near-dedup")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = work.store(
@@ -143,23 +150,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     retained = classes.select("id", F.size("kept").alias("k"), F.explode("kept").alias("value"))
     lists = work.store(retained.groupBy("value").agg(F.count("*").alias("sets")).where("sets > 1").select("value"), "lists")
-    overlapping = retained.join(lists, "value").groupBy("id", "k").count().where("3 * count >= k").select("id")
+    share = min(33, _least_estimate(threshold_pct))
+    overlapping = retained.join(lists, "value").groupBy("id", "k").count().where(f"100 * count >= {share} * k").select("id")
     overlapping = work.store(overlapping, "overlapping")
 
     texts = docs.join(broadcast_if_small(overlapping.withColumnRenamed("id", "doc_id")), "doc_id", "left_semi")
     sets = work.store(texts.dropDuplicates(["doc_id"]).mapInArrow(_full_sets, "id long, shingles array<long>"), "sets")
-    members = work.store(_meeting_lists(sets, work), "members")
+    members = work.store(_meeting_lists(sets, work, threshold_pct), "members")
 
     earliest = members.groupBy("value").agg(F.min(F.struct("place", "id", "n")).alias("first"), F.count("*").alias("m"))
     earliest = work.store(earliest.where("m > 1").select("value", "first.*"), "earliest")
     stars = (
         members.alias("m")
         .join(earliest.alias("e"), "value")
-        .where((F.col("m.id") != F.col("e.id")) & _may_link("m", "e"))
+        .where((F.col("m.id") != F.col("e.id")) & _may_link("m", "e", threshold_pct))
         .select(F.col("m.id").alias("a"), F.col("e.id").alias("b"))
         .distinct()
     )
-    star_links = work.store(_confirm(stars, sets), "star_links")
+    star_links = work.store(_confirm(stars, sets, threshold_pct), "star_links")
     joined = work.store(connected_components(star_links, work), "joined")
 
     placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -169,11 +177,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     across = (
         open_members.alias("p")
         .join(open_members.alias("q"), "value")
-        .where((F.col("p.component") < F.col("q.component")) & _may_link("p", "q"))
+        .where((F.col("p.component") < F.col("q.component")) & _may_link("p", "q", threshold_pct))
         .select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))
         .distinct()
     )
-    more = _confirm(across, sets)
+    more = _confirm(across, sets, threshold_pct)
     links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)
     groups = connected_components(links, work).withColumnRenamed("component", "group")
 
