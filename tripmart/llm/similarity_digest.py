@@ -2,8 +2,9 @@
 
 Every ``WINDOW``-byte window of a text has an entropy. Entropies that few
 windows of the corpus have mark improbable, telling windows; common ones mark
-ordinary prose, which says little. Among neighbouring windows the least
-probable is selected, and the strings selected go into a chain of small Bloom
+ordinary prose, which says little. Texts of all sizes are read alike: as if
+zero bytes stood before them, every byte ends a window, so even a short text has
+several. Among neighbouring windows the least probable is selected, and the strings selected go into a chain of small Bloom
 filters, ``PER_FILTER`` to each. The likeness of two fingerprints compares
 their filters bit by bit, against the overlap that chance alone would give.
 """
@@ -21,10 +22,7 @@ from tripmart.llm.textbytes import byte_codes, mix, slices
 
 WINDOW = 32
 # One window is chosen in each stretch of so many.
-STRETCH = 32
-# Texts of fewer bytes leave little choice, so every string of SMALL bytes is taken.
-SHORT = 512
-SMALL = 12
+STRETCH = 16
 FILTER_BITS = 2048
 HASHES = 5
 PER_FILTER = 128
@@ -60,12 +58,17 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
     return np.minimum((_FULL - total) * LEVELS // _FULL, LEVELS - 1)
 
 
+def _led_in(data: np.ndarray) -> np.ndarray:
+    """The text after zero bytes, so that each of its bytes ends a window."""
+    return np.concatenate([np.zeros(WINDOW - 1, np.uint8), data])
+
+
 def _histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(LEVELS, np.int64)
     for batch in batches:
         for _, _, data, offsets in slices(batch["text"]):
             for lo, hi in zip(offsets[:-1], offsets[1:]):
-                counts += np.bincount(entropy_levels(data[lo:hi]), minlength=LEVELS)
+                counts += np.bincount(entropy_levels(_led_in(data[lo:hi])), minlength=LEVELS)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS)), pa.array(counts)], names=["level", "windows"])
 
 
@@ -80,20 +83,20 @@ def window_rarity(docs: DataFrame) -> np.ndarray:
 
 def fingerprint(data: np.ndarray, order: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The chain of Bloom filters of one text, as rows of FILTER_BITS / 8 bytes."""
-    n = len(data)
-    if not n:
+    if not len(data):
         return np.zeros((0, FILTER_BITS // 8), np.uint8)
-    if n < SHORT:
-        chosen, width = np.arange(max(1, n - SMALL + 1)), min(n, SMALL)
-    else:
-        ranks = (order[entropy_levels(data)] << np.int64(40)) | np.arange(n - WINDOW + 1)
-        size = 1
-        while size < STRETCH:
-            step = min(size, STRETCH - size)
-            ranks, size = np.minimum(ranks[: len(ranks) - step], ranks[step:]), size + step
-        chosen, width = np.unique(ranks & np.int64((1 << 40) - 1)), WINDOW
-    powers = np.multiply.accumulate(np.full(width, codes[1] | np.uint64(1)))
-    features = mix((codes[data[chosen[:, None] + np.arange(width)]] * powers).sum(axis=1, dtype=np.uint64))
+    data = _led_in(data)
+    levels = entropy_levels(data)
+    # Beyond both ends lie places that are never chosen, so stretches there are shorter.
+    ranks = np.full(len(levels) + 2 * (STRETCH - 1), np.iinfo(np.int64).max)
+    ranks[STRETCH - 1 : STRETCH - 1 + len(levels)] = (order[levels] << np.int64(40)) | np.arange(len(levels))
+    size = 1
+    while size < STRETCH:
+        step = min(size, STRETCH - size)
+        ranks, size = np.minimum(ranks[: len(ranks) - step], ranks[step:]), size + step
+    chosen = np.unique(ranks & np.int64((1 << 40) - 1))
+    powers = np.multiply.accumulate(np.full(WINDOW, codes[1] | np.uint64(1)))
+    features = mix((codes[data[chosen[:, None] + np.arange(WINDOW)]] * powers).sum(axis=1, dtype=np.uint64))
     _, first = np.unique(features, return_index=True)
     features = features[np.sort(first)]
     filters = np.zeros((-(-len(features) // PER_FILTER), FILTER_BITS), np.uint8)
