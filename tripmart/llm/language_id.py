@@ -2,13 +2,15 @@
 
 Each word is scored for every known language by its letter sequences. The
 script of its letters narrows the candidates: a language only competes for
-scripts that its own training text uses. A Viterbi pass over the words then
+scripts that its own training text uses. Letters of scripts without a name here
+leave all languages in. A Viterbi pass over the words then
 finds the best sequence of languages, where every switch costs a penalty, so
 single odd words do not break a sentence but a quotation gets its own span.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,10 +40,20 @@ SCRIPTS = [
     ("thai", 0xE00, 0xE7F), ("georgian", 0x10A0, 0x10FF), ("hangul", 0x1100, 0x11FF), ("latin", 0x1E00, 0x1EFF),
     ("kana", 0x3040, 0x30FF), ("han", 0x3400, 0x9FFF), ("hangul", 0xAC00, 0xD7AF),
 ]
-NAMES = sorted({name for name, _, _ in SCRIPTS})
-_FIRST = np.array([first for _, first, _ in SCRIPTS])
-_LAST = np.array([last for _, _, last in SCRIPTS])
-_SCRIPT = np.array([NAMES.index(name) for name, _, _ in SCRIPTS])
+NAMES = [*sorted({name for name, _, _ in SCRIPTS}), "other"]
+OTHER = len(NAMES) - 1
+
+
+def _script_table() -> np.ndarray:
+    """The script of every code point, or -1 where it is no letter."""
+    letters = np.fromiter((chr(point).isalpha() for point in range(sys.maxunicode + 1)), bool)
+    table = np.where(letters, OTHER, -1).astype(np.int32)
+    for name, first, last in SCRIPTS:
+        table[first : last + 1] = NAMES.index(name)
+    return table
+
+
+_SCRIPT = _script_table()
 
 
 @dataclass
@@ -66,13 +78,12 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _scripts(data: np.ndarray) -> np.ndarray:
     """The script of the letter that starts at each byte, or -1."""
-    point = data.astype(np.int64)
-    one, two = np.r_[point[1:], 0] & 63, np.r_[point[2:], 0, 0][: len(point)] & 63
-    point = np.where(data >= 0xC0, (point & 31) << 6 | one, np.where(data < 0x80, point, -1))
-    point = np.where(data >= 0xE0, (data.astype(np.int64) & 15) << 12 | one << 6 | two, point)
-    point[data >= 0xF0] = -1
-    at = np.searchsorted(_FIRST, point, side="right") - 1
-    return np.where((at >= 0) & (point <= _LAST[at]), _SCRIPT[at], -1)
+    lead = data.astype(np.int32)
+    one, two, three = (np.r_[lead[k:], np.zeros(k, np.int32)][: len(lead)] & 63 for k in (1, 2, 3))
+    point = np.where(data >= 0xC0, (lead & 31) << 6 | one, np.where(data < 0x80, lead, 0))
+    point = np.where(data >= 0xE0, (lead & 15) << 12 | one << 6 | two, point)
+    point = np.where(data >= 0xF0, (lead & 7) << 18 | one << 12 | two << 6 | three, point)
+    return _SCRIPT[np.minimum(point, sys.maxunicode)]
 
 
 def _counts(languages: list[str]):
@@ -117,6 +128,7 @@ def fit(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Model:
     scores = np.log(seen / seen.sum(axis=1, keepdims=True))
     uses = letters >= SCRIPT_SHARE * np.maximum(letters.sum(axis=1, keepdims=True), 1)
     uses[:, ~uses.any(axis=0)] = True  # a script that no language uses leaves all of them
+    uses[:, OTHER] = True  # it may be any of several scripts
     uses = np.vstack([uses.T, np.ones(len(languages), bool)])  # the last row is for words without letters
     return Model(languages, (scores - scores.max(axis=0)).T.astype(np.float32), uses)
 
