@@ -15,7 +15,9 @@ from tripmart.llm import byte_bpe, language_id, mixing, secrets, similarity_dige
 from tripmart.llm.chat import format_conversations
 from tripmart.llm.near_dedup import near_duplicates
 from tripmart.llm.neighbours import nearest_neighbours
+from tripmart.llm.ngram_join import join_similar
 from tripmart.llm.repeated_passages import passage_summary
+from tripmart.llm.vector_codes import compress_vectors
 from tripmart.sources import fs
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -78,3 +80,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document, and its likeness to an edited copy and to the next document."""
     return similarity_digest.compare_with_edited(read_table(spark, data_dir, "documents"))
+
+
+def encode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte code of each vector, with its error and that of its label."""
+    return compress_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by texts that share four fifths of their shingles, by smallest reachable id."""
+    return join_similar(read_table(spark, data_dir, "documents"))
