@@ -11,6 +11,7 @@ from tripmart import jobs
 from tripmart.functions.columns import surrogate_key, timestamp_key_text
 from tripmart.plans.build import build_star, load_star, run_timestamp
 from tripmart.plans.ingest import with_retries
+from tripmart.sources.export import read_exported_table
 from tripmart.sources.listing import discover_links_by_suffix, discover_links_by_title
 from tripmart.sources.store import new_store
 from tripmart.streaming.fact_stream import run_fact_upsert_stream
@@ -109,4 +110,6 @@ def test_a_later_build_exports_only_what_it_changes(spark, sf0001, scratch):
     month = os.path.join("year=2023", "month=3", "")
     assert {f: t for f, t in before.items() if month not in f} == {f: t for f, t in after.items() if month not in f}
     assert set(before) != set(after)
-    assert spark.read.parquet(os.path.join(scratch, "fat_trips")).count() == star.fact.count()
+    for name, table in star.tables.items():
+        back = read_exported_table(spark, scratch, name).select(*table.columns)
+        assert_same_rows(rows_of_spark(back), rows_of_spark(table))

@@ -1,4 +1,4 @@
-"""Sources and sinks: link discovery, loads, the snapshot store and exports."""
+"""Sources and sinks: link discovery, loads, the table store and exports."""
 
 import datetime as dt
 import os
@@ -6,6 +6,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart import jobs
@@ -99,14 +100,29 @@ def test_nested_containers_and_decoys(spark):
     assert [r.url for r in listing.discover_links_by_suffix(pages).collect()] == ["u/taxi_zone_lookup.csv"]
 
 
-def test_snapshot_store_keeps_last_complete_state(spark, scratch):
+def test_store_keeps_last_complete_state(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     store.replace(spark.range(3), "silver", "t")
-    # A write that never committed: a snapshot folder without its marker.
-    os.makedirs(os.path.join(scratch, "store", "silver", "t", "snapshot-00000002"))
-    assert store.read("silver", "t").count() == 3
-    store.replace(spark.range(5), "silver", "t")
-    assert store.read("silver", "t").count() == 5
+    # A write that never committed: files without the marker of a finished write.
+    spark.range(9).write.parquet(os.path.join(scratch, "store", "silver", "t", "9" * 20))
+    os.remove(os.path.join(scratch, "store", "silver", "t", "9" * 20, "_SUCCESS"))
+    before = store.read("silver", "t")
+    assert before.count() == 3
+    assert store.replace(spark.range(5), "silver", "t").count() == 5
+    assert before.count() == 3  # whoever reads the old table goes on reading it whole
+    assert store.replace(spark.range(2).withColumn("v", F.lit("x")), "silver", "t").columns == ["id", "v"]
+
+
+def test_tables_outlive_a_catalog_that_forgets_them(spark, scratch):
+    rows = spark.createDataFrame([(1, "2023-01"), (2, "2023-02")], "k long, m string")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    store.replace(rows, "silver", "parted", "m")
+    store.replace(rows, "silver", "whole")
+    later = TableStore(spark, os.path.join(scratch, "store"), database="tripmart_later_session")
+    for name in ("parted", "whole"):
+        got = later.read("silver", name, with_partition=True)
+        assert got.dtypes == rows.dtypes and sorted(map(tuple, got.collect())) == [(1, "2023-01"), (2, "2023-02")]
+    assert not later.exists("silver", "other")
 
 
 def test_create_if_absent_loads_once(spark, scratch):
@@ -190,20 +206,51 @@ def test_exported_trips_read_back_whole(spark, sf001):
     assert back.where("year IS NULL").count() == y.where("tpep_pickup_datetime IS NULL").count()
 
 
-def test_partial_snapshots_replace_only_their_partitions(spark, scratch):
+def _parted(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
-    rows = [("a", "2023-01", 1), ("b", "2023-01", 2), ("c", "2023-02", 3)]
-    df = spark.createDataFrame(rows, "k string, m string, v int")
-    store.replace(df, "silver", "t", partition_by="m")
-    batch = spark.createDataFrame([("b", 20)], "k string, v int")
-    merged = store.upsert_partitioned(batch, "silver", "t", "k", "m", F.lit("2023-01"))
-    assert sorted(map(tuple, merged.select("k", "v").collect())) == [("a", 1), ("b", 20), ("c", 3)]
-    # Only the touched partition is in the new version; the other is still read from the first.
-    parts = store.partitions("silver", "t")
-    assert "partial-" in parts["m=2023-01"] and "snapshot-" in parts["m=2023-02"]
-    # An uncommitted partial version is ignored.
-    os.makedirs(os.path.join(scratch, "store", "silver", "t", "partial-00000009", "m=2023-02"))
-    assert store.read("silver", "t").count() == 3
+    rows = [("a", "2023-01", 1), ("b", "2023-01", 2), ("b", "2023-01", 3), ("c", "2023-02", 3)]
+    store.replace(spark.createDataFrame(rows, "k string, m string, v int"), "silver", "t", partition_by="m")
+    batch = [("b", "2023-01", 20), ("d", "2023-03", 4)]
+    want = [("a", 1, "2023-01"), ("b", 20, "2023-01"), ("c", 3, "2023-02"), ("d", 4, "2023-03")]
+    return store, spark.createDataFrame(batch, "k string, m string, v int"), want
+
+
+def _stored(store):
+    return sorted(map(tuple, store.read("silver", "t", with_partition=True).collect()))
+
+
+def _files(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_upsert_rewrites_only_the_touched_partitions(spark, scratch):
+    store, batch, want = _parted(spark, scratch)
+    before = _files(os.path.join(scratch, "store", "silver"))
+    store.upsert(batch, "silver", "t", "k", "m")
+    assert _stored(store) == want
+    gone = before - _files(os.path.join(scratch, "store", "silver"))
+    assert gone == {f for f in before if "m=2023-01" in f}
+    store.upsert(batch, "silver", "t", "k", "m")
+    assert _stored(store) == want
+
+
+@pytest.mark.parametrize("lost", [False, True])
+def test_upsert_stopped_while_inserting_is_finished_by_the_next(spark, scratch, monkeypatch, lost):
+    store, batch, want = _parted(spark, scratch)
+
+    def stop(folder, layer, name):
+        if lost:  # the old partition is gone, the new one not yet in its place
+            for f in _files(os.path.join(scratch, "store", "silver")):
+                if "m=2023-01" in f:
+                    os.remove(f)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_insert", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.upsert(batch, "silver", "t", "k", "m")
+    store.upsert(batch, "silver", "t", "k", "m")
+    assert _stored(store) == want
 
 
 def test_empty_partitioned_table_reads_back(spark, scratch):
@@ -221,15 +268,3 @@ def test_silver_export_reads_back_every_table(spark, sf0001):
         assert written[name] == df.count(), name
     back = spark.read.parquet(f"{store.root}/export/fat_trips").drop("year", "month")
     assert back.exceptAll(built.star.fact).count() == 0 and built.star.fact.exceptAll(back).count() == 0
-
-
-def test_compaction_keeps_the_current_rows(spark, scratch):
-    store = TableStore(spark, os.path.join(scratch, "store"))
-    df = spark.createDataFrame([("a", "2023-01", 1), ("c", "2023-02", 3)], "k string, m string, v int")
-    store.replace(df, "silver", "t", partition_by="m")
-    batch = spark.createDataFrame([("b", 2)], "k string, v int")
-    store.upsert_partitioned(batch, "silver", "t", "k", "m", F.lit("2023-01"))
-    before = sorted(map(tuple, store.read("silver", "t").collect()))
-    store.compact("silver", "t", "m", F.when(F.col("k") == "c", "2023-02").otherwise("2023-01"))
-    assert sorted(map(tuple, store.read("silver", "t").collect())) == before
-    assert all("snapshot-00000003" in p for p in store.partitions("silver", "t").values())

@@ -18,8 +18,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.relational import preview, union_feeds
-from tripmart.plans import analysis, deliveries, reports
-from tripmart.plans.build import StarBuild, build_star, load_star, run_timestamp, store_silver
+from tripmart.plans import analysis, corrections, deliveries, history, reports
+from tripmart.plans.build import StarBuild, build_star, fact_of_feeds, load_star, run_timestamp, store_silver
 from tripmart.plans.ingest import BRONZE_TABLES, ingest_trip_feed, ingest_zone_lookup, table_profile
 from tripmart.plans.quality import BRONZE_SPECS, bronze_checks, bronze_suite, silver_suite
 from tripmart.plans.reports import ALL, Slice
@@ -155,6 +155,11 @@ def trip_totals(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFram
     return reports.trip_totals(star(spark, data_dir), sl)
 
 
+def precompute_report_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline numbers of every filter choice of the dashboard."""
+    return reports.slice_totals(star(spark, data_dir))
+
+
 def trips_by_month(spark: SparkSession, data_dir: str, sl: Slice = ALL) -> DataFrame:
     return reports.trips_by_month(star(spark, data_dir), sl)
 
@@ -521,6 +526,58 @@ def zone_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.zone_update_impact(fact_trips(spark, data_dir), zones, update)
 
 
+def backfill_history(spark: SparkSession, data_dir: str, export: bool = True) -> tuple[TableStore, Star]:
+    """A fresh store with the star, and its fact's history, after all monthly files of both feeds."""
+    store = new_store(spark, "backfill")
+    root = fs.join(store.root, "export") if export else None
+    zones = read_table(spark, data_dir, ZONES)
+    return store, history.backfill_star(store, _deliveries(spark, data_dir), zones, run_timestamp(), root)
+
+
+def backfill_fact_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after one refresh per monthly file, oldest first."""
+    return backfill_history(spark, data_dir)[1].fact.drop(*AUDIT_COLUMNS)
+
+
+def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that the monthly refreshes gave each fact row, with the months in which it was stored."""
+    store, _ = backfill_history(spark, data_dir, export=False)
+    return store.read("silver", history.HISTORY).drop(*AUDIT_COLUMNS)
+
+
+def maintain_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sums behind all dashboard reports, after all monthly files."""
+    store, backfilled = backfill_history(spark, data_dir, export=False)
+    return history.update_daily_rollup(store, backfilled)
+
+
+# --- corrections of the stored fact ---------------------------------------------------
+
+
+def apply_zone_lookup_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with the zone keys of the updated lookup, and with trips whose zones it makes known."""
+    staged = star_store(spark, data_dir).read("staging", "stg_taxi_trips")
+    zones, update = (read_table(spark, data_dir, name) for name in (ZONES, ZONES_UPDATE))
+    store = new_store(spark, "zone-update")
+    fact = corrections.apply_zone_update(store, star(spark, data_dir), staged, zones, update, run_timestamp())
+    return fact.drop(*AUDIT_COLUMNS)
+
+
+def replace_republished_months(
+    spark: SparkSession, data_dir: str, month_from: str = "2024-01", month_to: str = "2024-03"
+) -> DataFrame:
+    """The fact with the republished yellow months in the place of those delivered first."""
+    store = new_store(spark, "republished")
+    store_silver(store, star(spark, data_dir).fact, "fat_trips", incremental=False)
+    batch = fact_of_feeds(store, _revised_yellow(spark, data_dir), None, read_table(spark, data_dir, ZONES), run_timestamp())
+    return corrections.replace_months(store, batch, month_from, month_to).drop(*AUDIT_COLUMNS)
+
+
+def settle_reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact without charges that were reversed and without their reversals."""
+    return corrections.settle_reversals(star(spark, data_dir).fact).drop(*AUDIT_COLUMNS)
+
+
 # --- the scheduled job and its reruns -----------------------------------------------
 
 

@@ -9,9 +9,9 @@
 5. optionally export every silver table partitioned by year and month.
 
 A full build replaces every table. An incremental build upserts every silver
-table by its key instead, so history outside the new batch stays. Each write
-is a new snapshot (see ``TableStore``), so a build stopped at any point and
-started again ends in the same state as one uninterrupted build.
+table by its key instead, so history outside the new batch stays. No write
+leaves a table half done (see ``TableStore``), so a build stopped at any point
+and started again ends in the same state as one uninterrupted build.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.plans.quality import all_passed, run_checks, silver_suite, silver_table_checks
@@ -28,19 +28,18 @@ from tripmart.plans.staging import stage_trips, stage_zones
 from tripmart.plans.star import (
     DIMENSION_NAMES,
     FACT_COLUMNS,
+    FACT_PARTITION,
     SILVER_KEYS,
     Star,
     dimensions_of_values,
     fact_trips,
     observed_values,
+    pickup_month,
 )
 from tripmart.sources import fs
-from tripmart.sources.export import export_partitioned
+from tripmart.sources.export import export_partitioned, export_set, record_export_set
 from tripmart.sources.store import TableStore
 
-# Storage partition column of the fact.
-FACT_PARTITION = "pickup_month"
-
 
 def run_timestamp() -> _dt.datetime:
     """One audit time for a whole run."""
@@ -68,11 +67,6 @@ def _empty_fact(store: TableStore) -> DataFrame:
     return spark.createDataFrame([], schema).select(*FACT_COLUMNS)
 
 
-def pickup_month(ts: str = "pickup_datetime") -> Column:
-    """Storage partition of a fact row: its pickup month as 'yyyy-MM'."""
-    return F.date_format(F.col(ts), "yyyy-MM")
-
-
 def store_silver(store: TableStore, df: DataFrame, name: str, incremental: bool) -> DataFrame:
     """Replace a silver table, or upsert it by its key when incremental.
 
@@ -80,60 +74,48 @@ def store_silver(store: TableStore, df: DataFrame, name: str, incremental: bool)
     time, so every row of one key lies in one month, and an upsert reads and
     rewrites only the months the batch touches.
     """
-    if name == "fat_trips":
-        if incremental:
-            # The batch is stored once, so its joins are not recomputed for
-            # the touched months, the key set and the merge.
-            batch = store.replace(df, "staging", "fat_trips_batch")
-            return store.upsert_partitioned(batch, "silver", name, SILVER_KEYS[name], FACT_PARTITION, pickup_month())
-        return store.replace(df.withColumn(FACT_PARTITION, pickup_month()), "silver", name, FACT_PARTITION)
-    if incremental:
-        return store.upsert(df, "silver", name, SILVER_KEYS[name])
-    return store.replace(df, "silver", name)
-
-
-def compact_fact(store: TableStore) -> DataFrame:
-    """Fold the fact's partial versions into one full snapshot (maintenance)."""
-    return store.compact("silver", "fat_trips", FACT_PARTITION, pickup_month())
-
-
-def _fact_to_export(star: Star, path: str, touched: set[str] | None) -> DataFrame:
-    """The fact's rows of the months touched, and of months that the export lacks; all without ``touched``."""
-    if touched is None or not star.fact_months:
+    if name != "fat_trips":
+        return store.upsert(df, "silver", name, SILVER_KEYS[name]) if incremental else store.replace(df, "silver", name)
+    df = df.withColumn(FACT_PARTITION, pickup_month())
+    if not incremental:
+        return store.replace(df, "silver", name, FACT_PARTITION)
+    # The batch is stored once, so its joins are not recomputed for the touched months, the key set and the merge.
+    store.replace(df, "staging", "fat_trips_batch")
+    batch = store.read("staging", "fat_trips_batch")
+    return store.upsert(batch, "silver", name, SILVER_KEYS[name], FACT_PARTITION)
+
+
+def _fact_to_export(star: Star, exported: DataFrame | None, touched: set[str] | None) -> DataFrame:
+    """The fact's rows of the months touched, and of months not exported yet; all without ``touched``."""
+    if touched is None or exported is None or star.fact_by_month is None:
         return star.fact
-    spark = star.fact.sparkSession
-
-    def absent(month: str) -> bool:
-        return not fs.exists(spark, fs.join(path, f"year={int(month[:4])}", f"month={int(month[5:])}"))
-
-    folders = [folder for month, folder in sorted(star.fact_months.items()) if month in touched or absent(month)]
-    return spark.read.schema(star.fact.schema).parquet(*folders) if folders else star.fact.limit(0)
+    there = {f"{r.year:04d}-{r.month:02d}" for r in exported.collect()}
+    month = F.col(FACT_PARTITION)
+    return star.fact_by_month.where(month.isin(list(touched)) | ~month.isin(list(there))).drop(FACT_PARTITION)
 
 
 def export_silver(star: Star, root: str, touched: set[str] | None = None) -> DataFrame:
     """Export the eight silver tables; one row per written partition.
 
     The fact goes by pickup month, the calendar by its own year and month,
-    the other dimensions by the month of their ``created_at``.
+    the other dimensions by the month of their ``created_at``. Exports into
+    the same folder may follow in another month, so each notes the partitions
+    that hold the current rows; ``read_exported_table`` reads just those.
     After an incremental build, ``touched`` names the pickup months to export
     again; the files of other months stay as they are.
     """
-    parts = []
+    spark = star.fact.sparkSession
+    kept = {"fat_trips": export_set(spark, root, "fat_trips") if touched is not None else None}
+    written = {}
     for name, df in star.tables.items():
         path = fs.join(root, name)
         if name == "fat_trips":
             # The stored fact is read month folder by month folder: no shuffle.
-            df = _fact_to_export(star, path, touched)
-            written = export_partitioned(df, path, ts="pickup_datetime", clustered=bool(star.fact_months))
-        elif name == "dim_calendar":
-            written = export_partitioned(df, path)
+            df = _fact_to_export(star, kept[name], touched)
+            written[name] = export_partitioned(df, path, ts="pickup_datetime", clustered=star.fact_by_month is not None)
         else:
-            written = export_partitioned(df, path, ts="created_at")
-        parts.append(written.select(F.lit(name).alias("table_name"), "year", "month", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            written[name] = export_partitioned(df, path, ts=None if name == "dim_calendar" else "created_at")
+    return record_export_set(spark, root, written, kept)
 
 
 def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
@@ -145,21 +127,25 @@ def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r.t: r.n for r in union.collect()}
 
 
-def fact_month_folders(store: TableStore) -> dict[str, str]:
-    """Pickup month to the folder holding its current fact rows."""
-    prefix = f"{FACT_PARTITION}="
-    return {k[len(prefix):]: v for k, v in store.partitions("silver", "fat_trips").items() if k.startswith(prefix)}
+def _star(store: TableStore, dims: dict[str, DataFrame], dim_rows: dict[str, int]) -> Star:
+    by_month = store.read("silver", "fat_trips", with_partition=True)
+    return Star(fact=by_month.drop(FACT_PARTITION), dims=dims, dim_rows=dim_rows, fact_by_month=by_month)
 
 
 def load_star(store: TableStore) -> Star:
     """The star as stored, with each dimension's row count for join planning."""
     dims = {name: store.read("silver", name) for name in DIMENSION_NAMES}
-    return Star(
-        fact=store.read("silver", "fat_trips"),
-        dims=dims,
-        dim_rows=row_counts(dims),
-        fact_months=fact_month_folders(store),
-    )
+    return _star(store, dims, row_counts(dims))
+
+
+def fact_of_feeds(
+    store: TableStore, yellow: DataFrame | None, green: DataFrame | None, zones: DataFrame, run_ts: _dt.datetime
+) -> DataFrame:
+    """Fact rows of a batch of feeds, for a merge into a stored fact; stages the batch, but stores no silver table."""
+    staged = store.replace(stage_trips(yellow, green, run_ts), "staging", "stg_taxi_trips")
+    values = store.replace(observed_values(staged), "staging", "trip_values")
+    dims = dimensions_of_values(values, stage_zones(zones, run_ts), run_ts)
+    return fact_trips(staged, dims, run_ts, row_counts(dims))
 
 
 def build_star(
@@ -198,14 +184,12 @@ def build_star(
     dim_checks = run_checks(silver_suite(dims))
     rebuilt = not fact_needs_checks or all_passed(dim_checks)
     if rebuilt:
-        fact = store_silver(store, fact_trips(staged, dims, run_ts, dim_rows), "fat_trips", incremental)
+        store_silver(store, fact_trips(staged, dims, run_ts, dim_rows), "fat_trips", incremental)
         done("fat_trips")
-    else:
-        fact = store.read_or_none("silver", "fat_trips")
-        if fact is None:
-            fact = store.replace(_empty_fact(store), "silver", "fat_trips")
-    star = Star(fact=fact, dims=dims, dim_rows=dim_rows, fact_months=fact_month_folders(store))
-    checks = run_checks(silver_table_checks("fat_trips", fact)).unionByName(dim_checks)
+    elif not store.exists("silver", "fat_trips"):
+        store_silver(store, _empty_fact(store), "fat_trips", incremental=False)
+    star = _star(store, dims, dim_rows)
+    checks = run_checks(silver_table_checks("fat_trips", star.fact)).unionByName(dim_checks)
     exports = None
     if export_root:
         touched = {r[0] for r in staged.select(pickup_month()).distinct().collect()} if incremental else None

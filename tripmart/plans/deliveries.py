@@ -120,7 +120,7 @@ def zone_update_impact(fact: DataFrame, zones: DataFrame, update: DataFrame) ->
     """
     columns = ["location_id", "borough", "zone", "service_zone"]
     stored, coming = (stage_zones(z, None).select("zone_key", *columns) for z in (zones, update))
-    altered = stored.select(columns).exceptAll(stored.select(columns).intersect(coming.select(columns)))
+    altered = stored.select(columns).subtract(coming.select(columns))
     changed = altered.select("location_id").distinct().join(coming.select("location_id").distinct(), "location_id", "left_semi")
     orphaned = stored.join(changed, "location_id", "left_semi").join(coming, "zone_key", "left_anti")
     orphaned = broadcast_if_small(orphaned.select("zone_key", "location_id").distinct())

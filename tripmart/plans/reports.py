@@ -160,6 +160,58 @@ def trip_totals(star: Star, sl: Slice = ALL) -> DataFrame:
     )
 
 
+def slice_totals(star: Star) -> DataFrame:
+    """The headline numbers of every slice that the report filter offers, also of empty ones.
+
+    One row per range of calendar years, service label or NULL for all, and
+    vendor label or NULL for all. The fact is read once, down to one row per
+    pickup date, service and vendor; each of the few rows per year that this
+    leaves is then added to all slices that hold it.
+    """
+    parts = [F.count(F.lit(1)).alias("total_trips")]
+    sums = {"total_amount": "total_amount", "total_passenger": "passenger_count", "duration": "duration_trip"}
+    sums |= {"fare": "fare_amount", "km": "trip_distance_km"}
+    parts += [F.sum(c).alias(name) for name, c in sums.items()] + [F.count(c).alias(f"{name}_n") for name, c in sums.items()]
+    date = F.col("pickup_datetime").cast("date").alias("date")
+    cells = star.fact.groupBy(date, "service_key", "vendor_key").agg(*parts)
+    services = star.dim("dim_services", "service_key", "service_desc", distinct=True)
+    vendors = star.dim("dim_vendors", "vendor_key", "vendor_desc", distinct=True)
+    cells = cells.join(star.dim("dim_calendar", "date", "year"), "date").join(services, "service_key").join(vendors, "vendor_key")
+    measures = [c for c in cells.columns if c.startswith("total_") or c in sums or c.endswith("_n")]
+    cells = cells.groupBy("year", "service_desc", "vendor_desc").agg(*[F.sum(c).alias(c) for c in measures])
+
+    years = star.dims["dim_calendar"].agg(F.array_sort(F.collect_set(F.col("year").cast("long"))).alias("years"))
+    choices = years.select(F.explode("years").alias("year_from"), "years")
+    choices = choices.select("year_from", F.explode(F.filter("years", lambda y: y >= F.col("year_from"))).alias("year_to"))
+    for dim, label in (("dim_services", "service_desc"), ("dim_vendors", "vendor_desc")):
+        labels = star.dims[dim].agg(F.collect_set(label).alias("labels")).scalar()
+        every = F.array(F.lit(None).cast("string"))
+        choices = choices.withColumn(label, F.explode(F.concat(every, labels)))
+
+    within = F.col("year").between(F.col("year_from"), F.col("year_to"))
+    for label in ("service_desc", "vendor_desc"):
+        within &= F.col(f"s.{label}").isNull() | (F.col(f"s.{label}") == F.col(f"c.{label}"))
+    slices = ["year_from", "year_to", "s.service_desc", "s.vendor_desc"]
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(name).cast("double"), F.sum(f"{name}_n").cast("double"))
+
+    return (
+        choices.alias("s")
+        .join(F.broadcast(cells.alias("c")), within, "left")
+        .groupBy(*slices)
+        .agg(
+            F.coalesce(F.sum("total_trips"), F.lit(0)).cast("long").alias("total_trips"),
+            F.sum("total_amount").alias("total_amount"),
+            F.sum("total_passenger").cast("long").alias("total_passenger"),
+            mean("duration").alias("avg_trip_duration"),
+            mean("fare").alias("avg_fare"),
+            mean("total_passenger").alias("avg_total_passenger"),
+            mean("km").alias("avg_trip_distance"),
+        )
+    )
+
+
 def trips_by_month(star: Star, sl: Slice = ALL) -> DataFrame:
     """Trips per (year, month) of pickup, listed in calendar order."""
     agg = by_calendar(star, slice_trips(star, sl), ["year", "month", "month_name"], [COUNT])

@@ -126,15 +126,15 @@ def trip_key() -> Column:
     )
 
 
-def derive_trip_columns(conformed: DataFrame, run_ts) -> DataFrame:
-    """Add key, duration, kilometres and the load time; order the columns."""
+def derive_trip_columns(conformed: DataFrame, run_ts, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add key, duration, kilometres and the load time; order the columns, those in ``keep`` last."""
     derived = {
         "fat_key": trip_key(),
         "duration_trip": minutes_between("pickup_datetime", "dropoff_datetime"),
         "trip_distance_km": miles_to_km("trip_distance"),
         "loaded_at": F.lit(run_ts).cast("timestamp"),
     }
-    return conformed.select(*[derived.get(name, F.col(name)).alias(name) for name in STAGED_TRIP_COLUMNS])
+    return conformed.select(*[derived.get(name, F.col(name)).alias(name) for name in STAGED_TRIP_COLUMNS], *keep)
 
 
 def conform_trips(yellow: DataFrame | None, green: DataFrame | None, min_year: int = MIN_PICKUP_YEAR) -> DataFrame:

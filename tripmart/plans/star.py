@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import date_parts, decode_label, surrogate_key, weekend_flags
@@ -58,6 +58,9 @@ SILVER_KEYS = {
     "dim_calendar": "date_key",
 }
 
+# Storage partition column of the fact.
+FACT_PARTITION = "pickup_month"
+
 DIMENSION_NAMES = (
     "dim_vendors",
     "dim_services",
@@ -222,6 +225,7 @@ def fact_trips(
     run_ts,
     dim_rows: Mapping[str, int] | None = None,
     staged_distinct: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Staged trips resolved to all six dimensions by inner joins.
 
@@ -233,7 +237,7 @@ def fact_trips(
     function of its id, and the zone sides are reduced to distinct
     (id, key) pairs, so no join can produce two equal rows and no shuffle of
     the fact is needed; pass ``staged_distinct=False`` for input that may
-    hold repeats.
+    hold repeats. Staged columns named in ``keep`` come last.
     """
     dim_rows = dim_rows or {}
 
@@ -255,35 +259,38 @@ def fact_trips(
         .join(side("dim_do_zones", ("do_location_id", "do_zone_key"), True), "do_location_id")
     )
     created = {"created_at": F.lit(run_ts).cast("timestamp")}
-    out = joined.select(*[created.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS])
+    out = joined.select(*[created.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS], *keep)
     return out if staged_distinct else out.distinct()
 
 
+def pickup_month(ts: str = "pickup_datetime") -> Column:
+    """Storage partition of a fact row: its pickup month as 'yyyy-MM'."""
+    return F.date_format(F.col(ts), "yyyy-MM")
+
+
 @dataclass
 class Star:
     """The stored star: fact, dimensions and the dimensions' row counts.
 
-    ``fact_months`` maps each stored pickup month ('yyyy-MM') to the folder
-    holding its fact rows, when the fact is stored by month; a year slice
-    then opens only the folders of its months.
+    ``fact_by_month`` is the stored fact with its ``pickup_month``, by which
+    it is kept in partitions; a year slice then opens only those of its months.
     """
 
     fact: DataFrame
     dims: dict[str, DataFrame]
     dim_rows: dict[str, int] = field(default_factory=dict)
-    fact_months: dict[str, str] = field(default_factory=dict)
+    fact_by_month: DataFrame | None = None
 
     def fact_for_years(self, year_from: int | None, year_to: int | None) -> DataFrame:
-        """Fact rows of pickup months within the years (all rows without month folders)."""
-        if not self.fact_months:
+        """Fact rows of pickup months within the years (all rows of a fact without partitions)."""
+        rows = self.fact_by_month
+        if rows is None:
             return self.fact
-        lo = year_from if year_from is not None else -(10**9)
-        hi = year_to if year_to is not None else 10**9
-        paths = [p for m, p in sorted(self.fact_months.items()) if lo <= int(m[:4]) <= hi]
-        spark = self.fact.sparkSession
-        if not paths:
-            return spark.createDataFrame([], self.fact.schema)
-        return spark.read.schema(self.fact.schema).parquet(*paths)
+        if year_from is not None:
+            rows = rows.where(F.col(FACT_PARTITION) >= f"{year_from:04d}-01")
+        if year_to is not None:
+            rows = rows.where(F.col(FACT_PARTITION) <= f"{year_to:04d}-12")
+        return rows.drop(FACT_PARTITION)
 
     def dim(self, name: str, *cols: str, distinct: bool = False) -> DataFrame:
         """A dimension (optionally projected), broadcast when its size allows."""

@@ -1,31 +1,32 @@
-"""Layered table store: bronze, staging and silver tables as Parquet snapshots.
+"""Layered tables: bronze, staging and silver, as Parquet tables in Spark's catalog.
 
-A table is a folder of numbered snapshots, ``<root>/<layer>/<name>/snapshot-<n>``.
-A write always lands in a new snapshot, and Spark's output committer marks it
-complete with ``_SUCCESS`` only when every task has committed. Readers take the
-newest complete snapshot, so:
+A store is one database, and a table is addressed by its layer and name. Every
+full write goes to a new folder; only when all of it is committed does the
+catalog point the table there. So a write that fails loses no stored row, and
+readers see the old table or the new one.
 
-* a run that stops part way leaves every table readable at its last complete
-  state, and nothing half-written is ever read;
-* a replace or an upsert that fails loses no stored row;
-* a rerun needs no cleanup: it simply writes the next snapshot.
+Tables kept in partitions are refreshed partition by partition. The merged rows
+are first stored whole beside the table and then inserted with dynamic partition
+overwrite. If a run stops while inserting, the next one that writes to the table
+inserts the stored rows again before it does anything else.
 
-Old snapshots are kept; retention is left to the storage's own lifecycle rules.
+Folders that tables no longer point to are left to the storage's own clean-up.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators.relational import upsert_by_key
 from tripmart.sources import fs
 
-_VERSION = re.compile(r"^(snapshot|partial)-(\d{8})$")
-
 # Parquet writer settings for every stored table and export.
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -33,98 +34,99 @@ PARQUET_OPTIONS = {
 }
 
 
-def _by_partition(df: DataFrame, partition_by: str) -> DataFrame:
-    """Gather each partition's rows into few tasks before a partitioned write.
+def _text(path: str) -> str:
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    Without it every task writes a file into every partition it sees. The
-    rebalance lets the adaptive planner size the tasks and split a partition
-    too large for one task, so a busy month never lands in a single task.
-    """
-    return df.hint("rebalance", F.col(partition_by))
+
+def _write(df: DataFrame, folder: str, partition_by: str | None) -> None:
+    writer = df
+    if partition_by:
+        # Each partition's rows gather into few tasks, or every task would write a file into every partition.
+        # The adaptive planner splits a partition that is too large for one task.
+        writer = df.hint("rebalance", F.col(partition_by))
+    writer = writer.write.mode("errorifexists").options(**PARQUET_OPTIONS)
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(folder)
 
 
 class TableStore:
-    """Tables addressed by (layer, name) under one root path.
+    """Tables addressed by (layer, name), with their files under one root path.
 
-    A version folder is either a full ``snapshot-<n>`` or, for a table stored
-    in partitions, a ``partial-<n>`` that replaces only the partitions it
-    holds. The current content is the newest complete full snapshot, with
-    each partition taken from the newest complete version that holds it.
+    ``database`` names the catalog's database; by default the name derives from
+    the root. A catalog that forgets its tables when the session ends gets them
+    back from their files.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def table_path(self, layer: str, name: str) -> str:
-        return fs.join(self.root, layer, name)
-
-    def _versions(self, layer: str, name: str) -> list[tuple[int, str, str]]:
-        """(number, kind, path) of every version folder, oldest first."""
-        out = []
-        base = self.table_path(layer, name)
-        for d in fs.list_dir_names(self.spark, base):
-            m = _VERSION.match(d)
-            if m:
-                out.append((int(m.group(2)), m.group(1), fs.join(base, d)))
-        return sorted(out)
-
-    def _complete(self, path: str) -> bool:
-        return fs.exists(self.spark, fs.join(path, "_SUCCESS"))
-
-    def _next_path(self, layer: str, name: str, kind: str) -> str:
-        versions = self._versions(layer, name)
-        n = versions[-1][0] + 1 if versions else 1
-        return fs.join(self.table_path(layer, name), f"{kind}-{n:08d}")
-
-    def _write_schema(self, path: str, stored: DataFrame) -> None:
-        """Note the stored columns beside a snapshot, before it is written, so that one without rows reads back."""
-        fs.write_text(self.spark, f"{path}.schema.json", stored.schema.json())
-
-    def current_snapshot(self, layer: str, name: str) -> str | None:
-        """Path of the newest complete full snapshot, or None."""
-        for _, kind, path in reversed(self._versions(layer, name)):
-            if kind == "snapshot" and self._complete(path):
-                return path
-        return None
-
-    def partitions(self, layer: str, name: str) -> dict[str, str]:
-        """Partition folder name ('col=value') to the folder holding its current rows.
-
-        Empty for a table that is not stored in partitions.
-        """
-        base = self.current_snapshot(layer, name)
-        if base is None:
-            return {}
-        current = {d: fs.join(base, d) for d in fs.list_dir_names(self.spark, base) if "=" in d}
-        base_n = int(base.rsplit("-", 1)[1])
-        for n, kind, path in self._versions(layer, name):
-            if kind == "partial" and n > base_n and self._complete(path):
-                current.update({d: fs.join(path, d) for d in fs.list_dir_names(self.spark, path) if "=" in d})
-        return current
+        self.database = database or f"tripmart_{hashlib.sha256(self.root.encode('utf-8')).hexdigest()[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_text(self.root)}")
+
+    def table(self, layer: str, name: str) -> str:
+        """The table's name in SQL."""
+        return f"`{self.database}`.`{layer}_{name}`"
+
+    def _new_folder(self, *place: str) -> str:
+        """A path for new files; later ones sort behind earlier ones."""
+        return fs.join(self.root, *place, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+    def _newest_complete(self, *place: str) -> str | None:
+        """Name of the newest folder that a finished write left there."""
+        base = fs.join(self.root, *place)
+        done = (d for d in reversed(fs.list_dir_names(self.spark, base)) if fs.exists(self.spark, fs.join(base, d, "_SUCCESS")))
+        return next(done, None)
+
+    def _point_to(self, folder: str, layer: str, name: str, schema: T.StructType, partition_by: str | None) -> None:
+        """Make the catalog's table read ``folder``."""
+        table = self.table(layer, name)
+        fields = sorted(schema, key=lambda f: f.name == partition_by)
+        known = self.spark.catalog.tableExists(table)
+        if known and not partition_by and self.spark.table(table).dtypes == [(f.name, f.dataType.simpleString()) for f in fields]:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
+        else:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            parts = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS ('partitionOverwriteMode' 'dynamic') "
+                f"{parts} LOCATION {_text(folder)}"
+            )
+            if partition_by:
+                self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
+
+    def _register(self, layer: str, name: str) -> bool:
+        """Enter a table whose files an earlier session wrote into the catalog."""
+        newest = self._newest_complete(layer, name)
+        if newest is None:
+            return False
+        folder = fs.join(self.root, layer, name, newest)
+        parts = [d for d in fs.list_dir_names(self.spark, folder) if "=" in d]
+        try:
+            schema = self.spark.read.parquet(fs.join(folder, parts[0]) if parts else folder).schema
+        except AnalysisException:  # a table kept in partitions that never held a row leaves no file
+            return False
+        partition_by = parts[0].split("=")[0] if parts else None
+        if partition_by:
+            schema = schema.add(partition_by, T.StringType())
+        self._point_to(folder, layer, name, schema, partition_by)
+        return True
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.current_snapshot(layer, name) is not None
+        return self.spark.catalog.tableExists(self.table(layer, name)) or self._register(layer, name)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """Scan a stored table's current content (partition columns are not read)."""
-        base = self.current_snapshot(layer, name)
-        if base is None:
+    def partition_column(self, layer: str, name: str) -> str | None:
+        columns = self.spark.catalog.listColumns(self.table(layer, name))
+        return next((c.name for c in columns if c.isPartition), None)
+
+    def read(self, layer: str, name: str, with_partition: bool = False) -> DataFrame:
+        """Scan a stored table; its partition column is left out unless asked for."""
+        if not self.exists(layer, name):
             raise FileNotFoundError(f"table {layer}.{name} is not stored under {self.root}")
-        parts = self.partitions(layer, name)
-        reader = self.spark.read
-        schema = fs.read_text(self.spark, f"{base}.schema.json")
-        if schema:
-            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
-        if not parts:
-            return reader.parquet(base)
-        return reader.parquet(*[parts[k] for k in sorted(parts)])
-
-    def read_partitions(self, layer: str, name: str, names: list[str]) -> DataFrame | None:
-        """Scan only the named partitions ('col=value'); None if none is stored."""
-        parts = self.partitions(layer, name)
-        paths = [parts[n] for n in sorted(set(names)) if n in parts]
-        return self.spark.read.parquet(*paths) if paths else None
+        self.spark.catalog.refreshTable(self.table(layer, name))
+        df = self.spark.table(self.table(layer, name))
+        partition = None if with_partition else self.partition_column(layer, name)
+        return df.drop(partition) if partition else df
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
@@ -132,94 +134,68 @@ class TableStore:
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> DataFrame:
         """Full refresh: store ``df`` as the table's new content, then scan it.
 
-        With ``partition_by`` the rows are stored in one folder per value of
-        that column, which later partial replaces can swap one by one.
-        Returning the stored scan cuts the lineage, so later steps read the
-        table instead of recomputing the plan that built it.
+        ``partition_by`` names a text column; the rows are stored in one folder
+        per value of it. Returning the stored scan cuts the lineage, so later
+        steps read the table instead of recomputing the plan that built it.
         """
-        path = self._next_path(layer, name, "snapshot")
-        self._write_schema(path, df.drop(partition_by) if partition_by else df)
-        if partition_by:
-            _by_partition(df, partition_by).write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(
-                partition_by
-            ).parquet(path)
-        else:
-            df.write.mode("errorifexists").options(**PARQUET_OPTIONS).parquet(path)
+        folder = self._new_folder(layer, name)
+        _write(df, folder, partition_by)
+        self._point_to(folder, layer, name, df.schema, partition_by)
         return self.read(layer, name)
 
-    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: str) -> DataFrame:
-        """Replace only the partitions that ``df`` holds rows for; others stay."""
-        path = self._next_path(layer, name, "partial")
-        _by_partition(df, partition_by).write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(
-            partition_by
-        ).parquet(path)
-        return self.read(layer, name)
+    def create_if_absent(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Store ``df`` only when the table does not exist yet; return the table."""
+        current = self.read_or_none(layer, name)
+        return self.replace(df, layer, name) if current is None else current
 
-    def compact(self, layer: str, name: str, partition_by: str | None = None, partition: Column | None = None):
-        """Write the current content as one new full snapshot.
+    def replace_partitions(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Replace the partitions that ``df`` holds rows for; others stay as they are.
 
-        After many partial replaces, readers list many version folders; a
-        compacted table is read from one. Partitions are files as they stand,
-        so the rewrite needs no shuffle; ``partition`` recomputes the
-        partition column, which is not stored inside the files.
+        ``df`` may be computed from the table itself, but not from one whose insert an earlier run left
+        unfinished: call ``finish_insert`` before reading it.
         """
-        current = self.read(layer, name)
-        if partition_by is None:
-            return self.replace(current, layer, name)
-        path = self._next_path(layer, name, "snapshot")
-        self._write_schema(path, current)
-        current.withColumn(partition_by, partition).write.mode("errorifexists").options(**PARQUET_OPTIONS).partitionBy(
-            partition_by
-        ).parquet(path)
+        folder = self._new_folder("_merged", f"{layer}_{name}")
+        _write(df, folder, self.partition_column(layer, name))
+        self._insert(folder, layer, name)
         return self.read(layer, name)
 
-    def create_if_absent(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Store ``df`` only when the table does not exist yet; return the table."""
-        current = self.read_or_none(layer, name)
-        if current is not None:
-            return current
-        return self.replace(df, layer, name)
-
-    def upsert(self, batch: DataFrame, layer: str, name: str, key: str) -> DataFrame:
+    def _insert(self, folder: str, layer: str, name: str) -> None:
+        target = self.read(layer, name, with_partition=True)
+        rows = self.spark.read.schema(target.schema).parquet(folder).select(*target.columns)
+        rows.write.mode("overwrite").insertInto(self.table(layer, name))
+        fs.write_text(self.spark, fs.join(folder, "_INSERTED"), "")
+
+    def finish_insert(self, layer: str, name: str) -> None:
+        """Insert merged rows that an earlier run stored, but may have stopped inserting."""
+        merged = self._newest_complete("_merged", f"{layer}_{name}")
+        if merged is None or not self.exists(layer, name):
+            return
+        folder = fs.join(self.root, "_merged", f"{layer}_{name}", merged)
+        since_replaced = merged < (self._newest_complete(layer, name) or "")
+        if not since_replaced and not fs.exists(self.spark, fs.join(folder, "_INSERTED")):
+            self._insert(folder, layer, name)
+
+    def upsert(self, batch: DataFrame, layer: str, name: str, key: str, partition_by: str | None = None) -> DataFrame:
         """Merge ``batch`` into the table by ``key`` and store the result.
 
         Every stored row whose key occurs in the batch is removed, then every
         batch row is added; stored rows with other keys stay. Whole key groups
         are replaced, so a key held by several rows is handled as a unit.
+
+        With ``partition_by``, all rows of a key must share a partition. Only
+        the partitions that the batch touches are read, merged and replaced;
+        their values (for trips, pickup months) reach the driver as a short list.
         """
-        stored = self.read_or_none(layer, name)
-        if stored is None:
-            return self.replace(batch, layer, name)
-        merged = upsert_by_key(stored, batch.select(*stored.columns), key)
-        return self.replace(merged, layer, name)
-
-    def upsert_partitioned(
-        self, batch: DataFrame, layer: str, name: str, key: str, partition_by: str, partition: Column
-    ) -> DataFrame:
-        """Upsert a table stored in partitions, where all rows of a key share one.
-
-        Only the partitions the batch touches are read, merged and written back
-        as a partial snapshot; every other partition is left as it is. The
-        touched partition values (for trips, pickup months) reach the driver
-        as a short list.
-        """
-        batch = batch.withColumn(partition_by, partition)
-        touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
-        if not touched:
-            return self.read(layer, name)
+        self.finish_insert(layer, name)
         if not self.exists(layer, name):
             return self.replace(batch, layer, name, partition_by)
-        if not self.partitions(layer, name):
-            # Stored without partitions (or empty): merge whole, store partitioned.
-            stored = self.read(layer, name).withColumn(partition_by, partition)
-            return self.replace(upsert_by_key(stored, batch, key), layer, name, partition_by)
-        names = [f"{partition_by}={v}" for v in touched]
-        inside = self.read_partitions(layer, name, names)
-        if inside is None:
-            merged = batch
-        else:
-            merged = upsert_by_key(inside.withColumn(partition_by, partition), batch, key)
-        return self.replace_partitions(merged, layer, name, partition_by)
+        stored = self.read(layer, name, with_partition=True)
+        batch = batch.select(*stored.columns)
+        if partition_by is None:
+            return self.replace(upsert_by_key(stored, batch, key), layer, name)
+        touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
+        inside = stored.where(F.col(partition_by).isin(touched))
+        return self.replace_partitions(upsert_by_key(inside, batch, key), layer, name)
 
 
 def session_work_root(spark: SparkSession) -> str:
@@ -243,8 +219,5 @@ def session_work_root(spark: SparkSession) -> str:
 
 def new_store(spark: SparkSession, label: str = "store") -> TableStore:
     """A fresh, empty store under the session's shared work folder."""
-    import uuid
-
     root = fs.join(session_work_root(spark), "tripmart", f"{label}-{uuid.uuid4().hex[:12]}")
     return TableStore(spark, root)
-
