@@ -7,6 +7,8 @@ import os
 
 import duckdb
 
+from tripmart.plans.star_sql import FACT_TRIPS_WITHOUT_AUDIT
+
 TABLES = ("yellow_trips", "green_trips", "yellow_trips_revised", "taxi_zones", "taxi_zones_update", "listing_pages")
 
 
@@ -18,6 +20,21 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def facts_of_batches(data_dir: str) -> dict:
+    """Fact rows of each monthly file of both feeds on its own, by file month, from the cross-check SQL."""
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW taxi_zones AS SELECT * FROM read_parquet('{data_dir}/taxi_zones.parquet')")
+    files = {feed: f"read_parquet('{data_dir}/{feed}_deliveries.parquet')" for feed in ("yellow", "green")}
+    months = con.execute(" UNION ".join(f"SELECT file_month FROM {f}" for f in files.values()) + " ORDER BY 1").fetchall()
+    out = {}
+    for (month,) in months:
+        for feed, source in files.items():
+            query = f"SELECT * EXCLUDE file_month FROM {source} WHERE file_month = DATE '{month}'"
+            con.execute(f"CREATE OR REPLACE TEMP VIEW {feed}_trips AS {query}")
+        out[month] = rows_of_duck(con, FACT_TRIPS_WITHOUT_AUDIT)
+    return out
+
+
 def _norm(v):
     if v is None:
         return None

@@ -8,6 +8,7 @@ from tripmart.plans import raw_sql, reports_sql, star_sql
 
 CASES = {
     "trip_totals": reports_sql.TRIP_TOTALS,
+    "precompute_report_slices": reports_sql.SLICE_TOTALS,
     "trips_by_month": reports_sql.TRIPS_BY_MONTH,
     "trips_by_weekday": reports_sql.TRIPS_BY_WEEKDAY,
     "trips_by_vendor": reports_sql.TRIPS_BY_VENDOR,

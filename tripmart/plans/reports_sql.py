@@ -22,6 +22,30 @@ FROM fact
 """
 )
 
+# Headline numbers of every slice that the filter offers.
+SLICE_TOTALS = (
+    STAR_CTES
+    + """
+, years AS (SELECT DISTINCT year FROM dim_calendar
+), services AS (SELECT service_desc FROM dim_services UNION SELECT NULL
+), vendors AS (SELECT vendor_desc FROM dim_vendors UNION SELECT NULL
+), labelled AS (
+    SELECT f.*, year(f.pickup_datetime) AS year, s.service_desc, v.vendor_desc
+    FROM fact f JOIN dim_services s USING (service_key) JOIN dim_vendors v USING (vendor_key)
+)
+SELECT a.year AS year_from, b.year AS year_to, s.service_desc, v.vendor_desc,
+       count(t.fat_key) AS total_trips, sum(t.total_amount) AS total_amount,
+       CAST(sum(t.passenger_count) AS BIGINT) AS total_passenger, avg(t.duration_trip) AS avg_trip_duration,
+       avg(t.fare_amount) AS avg_fare, avg(t.passenger_count) AS avg_total_passenger,
+       avg(t.trip_distance_km) AS avg_trip_distance
+FROM years a JOIN years b ON a.year <= b.year CROSS JOIN services s CROSS JOIN vendors v
+LEFT JOIN labelled t ON t.year BETWEEN a.year AND b.year
+     AND (s.service_desc IS NULL OR s.service_desc = t.service_desc)
+     AND (v.vendor_desc IS NULL OR v.vendor_desc = t.vendor_desc)
+GROUP BY ALL
+"""
+)
+
 # Trips per pickup month.
 TRIPS_BY_MONTH = (
     STAR_CTES
