@@ -151,15 +151,8 @@ def _with_column(part: pa.RecordBatch, name: str, values: pa.Array) -> pa.Record
     return pa.RecordBatch.from_arrays([*part.columns, values], names=[*part.schema.names, name])
 
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``ids``, the token ids of each whole ``text``, to the rows of ``docs``.
-
-    A null or empty text has no ids. Special tokens are ordinary text. The
-    vocabulary (under a megabyte) is read once and broadcast. An existing
-    column named ``ids`` is replaced.
-    """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    docs = docs.drop("ids")
+def _encode(ranks):
+    """Add the column ``ids`` to batches with ``text``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value)
@@ -170,14 +163,11 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
                 offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
                 yield _with_column(part, "ids", pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows))))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(encode, f"{fields}, ids array<int>")
+    return encode
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes that each row's ``ids`` stand for; null ids give no bytes."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    encoded = encoded.drop("decoded")
+def _decode(ranks):
+    """Add the column ``decoded`` to batches with ``ids``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: token for token, rank in ranks.value.items()}.__getitem__
@@ -187,8 +177,38 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
                 rows = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in part["ids"]]
                 yield _with_column(part, "decoded", pa.array(rows, pa.binary()))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, decoded binary")
+    return decode
+
+
+def _fields(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``ids``, the token ids of each whole ``text``, to the rows of ``docs``.
+
+    A null or empty text has no ids. Special tokens are ordinary text. The
+    vocabulary (under a megabyte) is read once and broadcast. An existing
+    column named ``ids`` is replaced.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    docs = docs.drop("ids")
+    return docs.mapInArrow(_encode(ranks), f"{_fields(docs)}, ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``decoded``, the bytes that each row's ``ids`` stand for; null ids give no bytes."""
+    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(_decode(ranks), f"{_fields(encoded)}, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``ids`` and ``decoded`` in one pass, for which a task needs one Python process instead of two."""
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    docs = docs.drop("ids", "decoded")
+    encode, decode = _encode(ranks), _decode(ranks)
+    return docs.mapInArrow(lambda batches: decode(encode(batches)), f"{_fields(docs)}, ids array<int>, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.aside import brought_back, set_aside
 from tripmart.llm.workspace import Workspace
 from tripmart.operators.relational import broadcast_if_small
 
@@ -66,6 +67,9 @@ def _moment(filled: Column) -> Column:
     return F.when(start == end, filled).otherwise(bent)
 
 
+ADDED = ("size", "source_size", "target", "positions")
+
+
 def assign_positions(docs: DataFrame, schedule=SCHEDULE, share=MIX_SHARE, repeats=MOST_REPEATS) -> DataFrame:
     """Add size, source_size, target and positions to every row of ``docs``.
 
@@ -78,6 +82,8 @@ def assign_positions(docs: DataFrame, schedule=SCHEDULE, share=MIX_SHARE, repeat
     Existing columns with the new names are replaced.
     """
     work = Workspace(docs.sparkSession, "mixing")
+    columns, used = [c for c in docs.columns if c not in ADDED], ("doc_id", "text", "source")
+    docs = set_aside(docs, *used)
     docs = docs.withColumns({"size": word_count("text"), "draw": F.xxhash64("doc_id", "text")})
     groups = max(1, -(-docs.count() // GROUP_ROWS))
     docs = docs.withColumn("group", F.pmod(F.shiftright("draw", 20), F.lit(groups)))
@@ -89,7 +95,6 @@ def assign_positions(docs: DataFrame, schedule=SCHEDULE, share=MIX_SHARE, repeat
     places = places.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("source")
     places = work.store(places.withColumnRenamed("group", "in"), "places")
 
-    docs = docs.drop("source_size", "target", "positions", "of", "in", "earlier", "start", "end")
     placed = docs.join(
         broadcast_if_small(places), F.col("source").eqNullSafe(F.col("of")) & (F.col("group") == F.col("in"))
     )
@@ -102,7 +107,7 @@ def assign_positions(docs: DataFrame, schedule=SCHEDULE, share=MIX_SHARE, repeat
     positions = F.transform(
         turns, lambda k: _moment((F.col("middle") + k * F.col("source_size")) / F.col("target"))
     )
-    return placed.withColumn("positions", positions).drop("draw", "group", "of", "in", "earlier", "start", "end", "middle")
+    return placed.withColumn("positions", positions).select(*brought_back(columns, used), *ADDED)
 
 
 def training_order(docs: DataFrame, **options) -> DataFrame:
@@ -111,8 +116,9 @@ def training_order(docs: DataFrame, **options) -> DataFrame:
     Spark sorts by ranges of the position, so every task writes one stretch
     of the training run. Rows keep the columns of ``docs``.
     """
-    mixed = assign_positions(docs, **options).select(*docs.columns, F.explode("positions").alias("__position"))
-    return mixed.orderBy("__position", "doc_id").select(*docs.columns)
+    used = ("doc_id", "text", "source")
+    mixed = assign_positions(set_aside(docs, *used), **options).withColumn("position", F.explode("positions"))
+    return mixed.orderBy("position", "doc_id").select(*brought_back(docs.columns, used))
 
 
 def mix_summary(docs: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.aside import brought_back, set_aside
 from tripmart.llm.workspace import Workspace
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -90,7 +91,7 @@ def _chance(text: Column) -> Column:
 
 def _battery(text: Column, alphabet: str) -> Column:
     size = len(alphabet)
-    numbers = F.transform(F.sequence(F.lit(1), F.length(text)), lambda k: F.instr(F.lit(alphabet), F.substr(text, k, F.lit(1))) - 1)
+    numbers = F.transform(F.split(text, ""), lambda letter: F.instr(F.lit(alphabet), letter) - 1)
     # One named step after another, so that nothing is computed twice.
     return F.element_at(F.transform(F.array(numbers), lambda x: _tests(x, size)), 1)
 
@@ -179,7 +180,9 @@ def find_secrets(docs: DataFrame, leave_out: tuple[str, ...] = ()) -> DataFrame:
         F.when(text.rlike(HEX), _spans(text, HEX, "hex")).otherwise(none),
     )
     strings = F.when(text.rlike(CANDIDATE), _spans(text, CANDIDATE, "random")).otherwise(none)
-    rows = docs.drop("secrets", "tested").withColumns({"secrets": found, "tested": strings}).drop(*leave_out)
+    columns = [c for c in docs.columns if c != "secrets" and c not in leave_out]
+    docs = set_aside(docs.select("text", *[c for c in columns if c != "text"]), "text")
+    rows = docs.withColumns({"secrets": found, "tested": strings}).drop(*leave_out)
 
     def test(span: Column) -> Column:
         band, step = _length_band(span["text"]), _step(_chance(span["text"]))
@@ -199,7 +202,7 @@ def find_secrets(docs: DataFrame, leave_out: tuple[str, ...] = ()) -> DataFrame:
     final = F.transform(
         ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     )
-    return rows.withColumn("secrets", final).drop("tested")
+    return rows.withColumn("secrets", final).select(*brought_back(columns, ("text",)), "secrets")
 
 
 def _written(spans: Column) -> Column:
@@ -218,7 +221,7 @@ def secret_summary(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mark``; other columns and texts without secrets stay as they are."""
-    found = find_secrets(docs)
+    found = find_secrets(set_aside(docs, "text"))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def put(state: Column, span: Column) -> Column:
@@ -231,4 +234,4 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.concat(state["text"], F.substr("text", state["at"] + 1, F.length("text")))
 
     cleaned = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, put, rest)).otherwise(F.col("text"))
-    return found.withColumn("text", cleaned).select(*docs.columns)
+    return found.withColumn("text", cleaned).select(*brought_back(docs.columns, ("text",)))
