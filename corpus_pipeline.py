@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import byte_bpe, language_id, mixing, secrets
+from tripmart.llm.aside import brought_back, set_aside
 from tripmart.llm.jobs import read_table, vocabulary_path
 from tripmart.llm.near_dedup import near_duplicates
 from tripmart.llm.workspace import Workspace
@@ -25,9 +26,10 @@ NEAR_DUPLICATE_PCT = 80
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language; fill in a language where none is given."""
     model = language_id.fit(docs)
-    found = language_id.identify_languages(docs, model)
+    found = language_id.identify_languages(set_aside(docs, "text", "lang"), model)
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE_SHARE)
-    return found.where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    filled = found.where(known).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return filled.select(*brought_back(docs.columns, ("text", "lang")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document; ``exact`` tells that decoding them gives back its text."""
-    encoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, vocabulary_path()), vocabulary_path())
+    encoded = byte_bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), vocabulary_path())
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", (text == F.col("decoded")).alias("exact"))
 
