@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart import jobs
 from tripmart.sources import listing
 from tripmart.sources.export import export_partitioned
-from tripmart.sources.readers import load_parquet_files
+from tripmart.sources.readers import load_parquet_files, union_drifting
 from tripmart.sources.store import TableStore, new_store
 
 
@@ -268,3 +268,10 @@ def test_silver_export_reads_back_every_table(spark, sf0001):
         assert written[name] == df.count(), name
     back = spark.read.parquet(f"{store.root}/export/fat_trips").drop("year", "month")
     assert back.exceptAll(built.star.fact).count() == 0 and built.star.fact.exceptAll(back).count() == 0
+
+
+def test_clashing_types_need_a_cast(spark):
+    frames = [spark.range(1).withColumn("t", F.lit(x)) for x in ("2024-01-01", 5)]
+    with pytest.raises(TypeError, match="'t' as int, string"):
+        union_drifting(frames)
+    assert dict(union_drifting(frames, casts={"T": "string"}).dtypes)["t"] == "string"

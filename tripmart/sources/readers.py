@@ -40,8 +40,8 @@ def _distinct_paths(paths: Iterable[str]) -> list[str]:
     return list(seen)
 
 
-def _widen(types: Sequence[T.DataType]) -> T.DataType:
-    """A type that holds every value of the given types without loss."""
+def _widen(column: str, types: Sequence[T.DataType]) -> T.DataType:
+    """The number type that holds every value of the given types, or the one type that all have."""
     names = {t.simpleString() for t in types}
     if len(names) == 1:
         return types[0]
@@ -50,7 +50,7 @@ def _widen(types: Sequence[T.DataType]) -> T.DataType:
         return T.LongType()
     if names <= integral | {"float", "double"}:
         return T.DoubleType()
-    return T.StringType()
+    raise TypeError(f"files hold column {column!r} as {', '.join(sorted(names))}; name its type in casts")
 
 
 def union_drifting(
@@ -63,7 +63,8 @@ def union_drifting(
     Columns are matched by lower-cased name. A column missing from a frame is
     NULL there. ``casts`` fixes the output type of named columns (for example
     a count that one file holds as a whole-valued double); other columns take
-    the narrowest type that holds every frame's values.
+    the narrowest number type that holds every frame's values, and any other
+    clash of types raises.
     """
     casts = {k.lower(): v for k, v in (casts or {}).items()}
     order: list[str] = []
@@ -77,7 +78,7 @@ def union_drifting(
                 spelled[key] = field.name
                 types[key] = []
             types[key].append(field.dataType)
-    out_types = {k: casts.get(k) or _widen(v) for k, v in types.items()}
+    out_types = {k: casts.get(k) or _widen(k, v) for k, v in types.items()}
     aligned = []
     for f in frames:
         cmap = column_map(f)
