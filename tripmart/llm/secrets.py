@@ -2,20 +2,26 @@
 
 Everything here is a column expression. Three forms are found by pattern:
 values assigned to a name such as ``password``, access ids and long
-hexadecimal numbers. Other long strings are tested for randomness. Their
-characters imply an encoding; under it, a random key uses all symbols evenly
-(chi-squared test), changes between the halves of the alphabet as often as a
-coin (runs test) and has no link between neighbours (serial correlation).
+hexadecimal numbers. Other strings of ``TESTED_LENGTH`` or more characters are
+tested for randomness. Their characters imply an encoding; under it, a random
+key uses all symbols evenly (chi-squared test), changes between the halves of
+the alphabet as often as a coin (runs test) and has no link between neighbours
+(serial correlation). Letters stand in the order of how common they are, so
+that words, unlike keys, keep to one half of the alphabet.
 
 Each test gives the chance that a random string looks as uneven, and the least
-of the three, corrected for their number, judges the string. A corpus holds
-very many strings, and short ones reach small chances by luck, so what counts
-as too uneven is set per length, such that of the strings dismissed as
-ordinary at most the share ``DISMISSED_KEYS`` is expected to be random.
+of the three, corrected for their number, judges the string. For random strings
+this chance takes all values equally often, while words and names rarely reach
+high ones. So the strings with the highest chances tell how many random ones a
+corpus holds. For each encoding and length, the least chance that counts as
+random is set such that, by this estimate, at most the share ``FALSE_FINDS`` of
+the strings found are ordinary ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,23 +37,34 @@ ACCESS_LENGTH = 16
 HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex")
 
-# Long strings of letters and digits that hold both, or of one case with digits.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{24,}"
-LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+TESTED_LENGTH = 16
+# Strings with a letter; digits alone are numbers.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{%d,}" % TESTED_LENGTH
+# Letters from common to rare in European languages, and capitals the other way round.
+LOWER, DIGITS = "etaoinsrhldcumfpgwybvkxjqz", "0123456789"
+UPPER = LOWER.upper()[::-1]
 # Encodings from narrow to wide: a pattern that the whole string fits, and the alphabet in order.
 ENCODINGS = (
+    (r"^[a-z]+$", LOWER),
+    (r"^[A-Z]+$", UPPER),
     (r"^[0-9a-f]+$", DIGITS + "abcdef"),
     (r"^[0-9A-F]+$", DIGITS + "ABCDEF"),
     (r"^[A-Z2-7]+$", UPPER + "234567"),
     (r"^[a-z0-9]+$", LOWER + DIGITS),
-    (r"^[A-Za-z0-9]+$", UPPER + LOWER + DIGITS),
-    (r"^[A-Za-z0-9+/]+$", UPPER + LOWER + DIGITS + "+/"),
-    (r"^[A-Za-z0-9_+/-]+$", UPPER + LOWER + DIGITS + "-_"),
+    (r"^[A-Z0-9]+$", DIGITS + UPPER),
+    (r"^[A-Za-z]+$", LOWER + UPPER),
+    (r"^[A-Za-z0-9]+$", LOWER + UPPER + DIGITS),
+    (r"^[A-Za-z0-9+/]+$", LOWER + UPPER + DIGITS + "+/"),
+    (r"^[A-Za-z0-9_-]+$", LOWER + UPPER + DIGITS + "-_"),
+    (r"^.+$", LOWER + UPPER + DIGITS + "+/-_"),
 )
-DISMISSED_KEYS = 0.05
-# Chances are counted in steps of a quarter of a power of two, down to the smallest step.
-STEPS = 4
-SMALLEST = 160
+# The first encodings are those of words, where a single string that looks random proves little.
+WORD_ENCODINGS = 2
+# Symbols are counted in cells that a random string fills with about so many.
+PER_CELL = 5
+# Chances in percent: random strings below the first are missed, those from the second on are counted to estimate all.
+LEAST_CHANCE, SURE_CHANCE = 5, 80
+FALSE_FINDS = 0.2
 
 
 def _spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
@@ -81,41 +98,73 @@ def _tail(z: Column) -> Column:
     return F.lit(2.0) / (1 + F.exp(1.5976 * z + 0.070565 * z * z * z))
 
 
-def _chance(text: Column) -> Column:
-    """Chance that a random string of the implied encoding looks as uneven as this one."""
-    out = F.lit(None).cast("double")
-    for fits, alphabet in reversed(ENCODINGS):
-        out = F.when(text.rlike(fits), _battery(text, alphabet)).otherwise(out)
-    return F.coalesce(out, F.lit(0.0))
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _encoding(text: Column) -> Column:
+    """Place in ``ENCODINGS`` of the first that the text fits."""
+    out = F.lit(len(ENCODINGS) - 1)
+    for k in reversed(range(len(ENCODINGS) - 1)):
+        out = F.when(text.rlike(ENCODINGS[k][0]), F.lit(k)).otherwise(out)
+    return out
+
+
+def _chance(text: Column, encoding: Column) -> Column:
+    """Chance that a random string of the encoding looks as uneven as this one."""
+    alphabet = F.element_at(F.array(*[F.lit(letters) for _, letters in ENCODINGS]), encoding + 1)
+
+    def places(letters: Column) -> Column:
+        numbers = F.transform(F.split(text, ""), lambda letter: F.instr(letters, letter) - 1)
+        return F.struct(numbers.alias("x"), F.length(letters).alias("size"))
+
+    return _named(_named(alphabet, places), lambda s: _tests(s["x"], s["size"]))
+
 
+def _unevenness(x: Column, size: Column) -> Column:
+    """Chi-squared test over cells of neighbouring symbols, as a normal value (Wilson and Hilferty's cube root)."""
+    n = F.size(x)
+    cells = F.least(size, F.greatest(F.lit(2), F.floor(n / PER_CELL).cast("int")))
 
-def _battery(text: Column, alphabet: str) -> Column:
-    size = len(alphabet)
-    numbers = F.transform(F.split(text, ""), lambda letter: F.instr(F.lit(alphabet), letter) - 1)
-    # One named step after another, so that nothing is computed twice.
-    return F.element_at(F.transform(F.array(numbers), lambda x: _tests(x, size)), 1)
+    def over(cells: Column) -> Column:
+        filled = F.transform(x, lambda v: F.floor(v * cells / size))
 
+        def distance(filled: Column) -> Column:
+            def add(total: Column, k: Column) -> Column:
+                expected = (F.ceil((k + 1) * size / cells) - F.ceil(k * size / cells)) * n / size
+                return total + F.pow(F.size(F.filter(filled, lambda v: v == k)) - expected, F.lit(2.0)) / expected
 
-def _tests(x: Column, size: int) -> Column:
+            return F.aggregate(F.sequence(F.lit(0), cells - 1), F.lit(0.0), add)
+
+        spread = 2 / (9.0 * (cells - 1))
+        return (F.pow(_named(filled, distance) / (cells - 1), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
+
+    return _named(cells, over)
+
+
+def _tests(x: Column, size: Column) -> Column:
     n = F.size(x).cast("double")
     zero = F.lit(0.0)
     total = lambda values: F.aggregate(values, zero, lambda a, v: a + v)
-    squares = total(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.pow(F.size(F.filter(x, lambda v: v == k)).cast("double"), F.lit(2.0))))
-    even = (squares * size / n - n - (size - 1)) / (2.0 * (size - 1)) ** 0.5
+    upper = lambda v: v * 2 >= size
+    even = _named(_unevenness(x, size), lambda z: F.when(z > 0, _tail(z) / 2).otherwise(1 - _tail(z) / 2))
 
-    high = total(F.transform(x, lambda v: (v >= size // 2).cast("double")))
+    high = total(F.transform(x, lambda v: upper(v).cast("double")))
     follow = F.zip_with(F.slice(x, F.lit(1), F.size(x) - 1), F.slice(x, F.lit(2), F.size(x) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    changes = total(F.transform(follow, lambda p: ((p["a"] >= size // 2) != (p["b"] >= size // 2)).cast("double")))
-    mixed = 2 * high * (n - high)
-    spread = F.greatest(mixed * (mixed - n) / (n * n * (n - 1)), F.lit(1e-9))
-    runs = (changes - mixed / n) / F.sqrt(spread)
+    changes = total(F.transform(follow, lambda p: (upper(p["a"]) != upper(p["b"])).cast("double")))
+
+    def runs(s: Column) -> Column:
+        mixed = 2 * s["high"] * (n - s["high"])
+        spread = F.greatest(mixed * (mixed - n) / (n * n * (n - 1)), F.lit(1e-9))
+        # All in one half: no run ends, which a random string hardly ever does.
+        return F.when(mixed > 0, _tail((s["changes"] - mixed / n) / F.sqrt(spread))).otherwise(0.0)
 
     middle = (size - 1) / 2
     product = total(F.transform(follow, lambda p: (p["a"] - middle) * (p["b"] - middle)))
     own = F.greatest(total(F.transform(x, lambda v: (v - middle) * (v - middle))), F.lit(1e-9))
-    serial = product / own * F.sqrt(n)
-    uneven = F.when(even > 0, _tail(even)).otherwise(1.0)
-    return F.least(F.lit(1.0), 3 * F.least(uneven, _tail(runs), _tail(serial)))
+    least = F.least(even, _named(F.struct(high.alias("high"), changes.alias("changes")), runs), _tail(product / own * F.sqrt(n)))
+    return 1 - F.pow(1 - least, F.lit(3.0))
 
 
 def _length_band(text: Column) -> Column:
@@ -123,24 +172,24 @@ def _length_band(text: Column) -> Column:
     return F.floor(F.log2(F.length(text)) * 2).cast("int")
 
 
-def _step(chance: Column) -> Column:
-    return F.least(F.floor(-F.log2(F.greatest(chance, F.lit(1e-300))) * STEPS), F.lit(SMALLEST)).cast("int")
-
+def _least_random(tested: DataFrame) -> dict[tuple[int, int], int]:
+    """Per encoding and length band, the chance in percent from which strings count as random.
 
-def _dismissal_steps(tested: DataFrame) -> dict[int, int]:
-    """Per length band, the step of chance from which strings count as ordinary.
-
-    Among m strings, those with the k smallest chances are dismissed for the
-    largest k whose chance is at most k / m times the share allowed. The counts
-    by band and step are few, whatever the input.
+    The strings from ``SURE_CHANCE`` on estimate how many random ones lie above
+    any other chance. The lowest chance is taken above which enough of the
+    strings are random. One string more is presumed among the sure ones, except
+    where words are written alike. The counts by encoding, band and percent are
+    few, whatever the input.
     """
-    counts = tested.select(F.explode("tested").alias("t")).groupBy("t.band", "t.step").count()
-    smaller = Window.partitionBy("band").orderBy(F.col("step").desc())
-    ranked = counts.withColumns(
-        {"k": F.sum("count").over(smaller), "m": F.sum("count").over(Window.partitionBy("band"))}
+    group = ["encoding", "band"]
+    counts = tested.select(F.explode("tested").alias("t")).groupBy("t.encoding", "t.band", "t.percent").count()
+    sure = F.sum(F.when(F.col("percent") >= SURE_CHANCE, F.col("count")).otherwise(0)).over(Window.partitionBy(*group))
+    above = F.sum("count").over(Window.partitionBy(*group).orderBy(F.col("percent").desc()))
+    random = (F.col("sure") + (F.col("encoding") >= WORD_ENCODINGS).cast("int")) * (100 - F.col("percent")) / (100 - SURE_CHANCE)
+    passing = counts.withColumns({"sure": sure, "above": above}).where(
+        (F.col("percent") >= LEAST_CHANCE) & (F.col("above") * (1 - FALSE_FINDS) <= random)
     )
-    passing = F.pow(F.lit(2.0), -F.col("step") / STEPS) <= F.col("k") / F.col("m") * DISMISSED_KEYS
-    return {r["band"]: r["from"] for r in ranked.where(passing).groupBy("band").agg(F.min("step").alias("from")).collect()}
+    return {(r["encoding"], r["band"]): r["from"] for r in passing.groupBy(*group).agg(F.min("percent").alias("from")).collect()}
 
 
 def _of_kind(kind: str) -> Column:
@@ -185,18 +234,22 @@ def find_secrets(docs: DataFrame, leave_out: tuple[str, ...] = ()) -> DataFrame:
     rows = docs.withColumns({"secrets": found, "tested": strings}).drop(*leave_out)
 
     def test(span: Column) -> Column:
-        band, step = _length_band(span["text"]), _step(_chance(span["text"]))
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), band.alias("band"), step.alias("step"))
+        def judged(encoding: Column) -> Column:
+            percent = F.floor(_chance(span["text"], encoding) * 100).cast("int")
+            places = span["start"].alias("start"), span["end"].alias("end")
+            return F.struct(*places, encoding.alias("encoding"), _length_band(span["text"]).alias("band"), percent.alias("percent"))
+
+        return _named(_encoding(span["text"]), judged)
 
     def apart(span: Column) -> Column:
         return ~F.exists("secrets", lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
 
     rows = work.store(rows.withColumn("tested", F.transform(F.filter("tested", apart), test)), "tested")
-    steps = _dismissal_steps(rows)
-    random = F.col("tested")
-    if steps:
-        limits = F.create_map(*[F.lit(x) for pair in steps.items() for x in pair])
-        random = F.filter("tested", lambda t: t["step"] < F.coalesce(limits[t["band"]], F.lit(SMALLEST + 1)))
+    least = _least_random(rows)
+    random = F.filter("tested", lambda t: F.lit(False))
+    if least:
+        limits = F.create_map(*[F.lit(x) for (encoding, band), percent in least.items() for x in (f"{encoding} {band}", percent)])
+        random = F.filter("tested", lambda t: t["percent"] >= F.coalesce(limits[F.concat_ws(" ", t["encoding"], t["band"])], F.lit(101)))
     parts = [_placed(_of_kind(kind), kind, order) for order, kind in enumerate(KINDS)]
     ordered = F.array_sort(F.concat(*parts, _placed(random, "random", len(KINDS))))
     final = F.transform(
