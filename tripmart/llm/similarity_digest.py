@@ -4,9 +4,13 @@ Every ``WINDOW``-byte window of a text has an entropy. Entropies that few
 windows of the corpus have mark improbable, telling windows; common ones mark
 ordinary prose, which says little. Texts of all sizes are read alike: as if
 zero bytes stood before them, every byte ends a window, so even a short text has
-several. Among neighbouring windows the least probable is selected, and the strings selected go into a chain of small Bloom
-filters, ``PER_FILTER`` to each. The likeness of two fingerprints compares
-their filters bit by bit, against the overlap that chance alone would give.
+several. Among neighbouring windows the least probable is selected, and the
+strings selected go into a chain of small Bloom filters, ``PER_FILTER`` to each.
+The likeness of two fingerprints compares filters at near places of their chains
+bit by bit, against the overlap that chance alone would give.
+
+Long texts are read piece by piece: a fingerprint takes about 17 bytes of memory
+per byte of text, and time grows with the length.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ STRETCH = 16
 FILTER_BITS = 2048
 HASHES = 5
 PER_FILTER = 128
+# Filters are compared within their own and both neighbouring blocks of so many, about 250 KB of text each.
+BLOCK = 256
+# Windows looked at together.
+PIECE = 1 << 17
 # Steps of entropy from none to the most that a window can hold.
 LEVELS = 1024
 
@@ -68,7 +76,10 @@ def _histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in slices(batch["text"]):
             for lo, hi in zip(offsets[:-1], offsets[1:]):
-                counts += np.bincount(entropy_levels(_led_in(data[lo:hi])), minlength=LEVELS)
+                text = _led_in(data[lo:hi])
+                for first in range(0, hi - lo, PIECE):
+                    levels = entropy_levels(text[first : first + PIECE + WINDOW - 1])
+                    counts += np.bincount(levels, minlength=LEVELS)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS)), pa.array(counts)], names=["level", "windows"])
 
 
@@ -81,22 +92,34 @@ def window_rarity(docs: DataFrame) -> np.ndarray:
     return out
 
 
+def _selected(data: np.ndarray, order: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of the least probable window of each stretch, in the order of the text.
+
+    Stretches at both ends of the text are shorter than ``STRETCH``.
+    """
+    powers = np.multiply.accumulate(np.full(WINDOW, codes[1] | np.uint64(1)))
+    windows, features = len(data) - WINDOW + 1, []
+    for first in range(1 - STRETCH, windows, PIECE):  # where stretches start
+        lo, end = max(first, 0), min(first + PIECE + STRETCH - 1, windows)
+        part = data[lo : end + WINDOW - 1]
+        levels = entropy_levels(part)
+        # Beyond both ends lie places that are never chosen.
+        ranks = np.full(min(first + PIECE, windows) + STRETCH - 1 - first, np.iinfo(np.int64).max)
+        ranks[lo - first : end - first] = (order[levels] << np.int64(40)) | np.arange(len(levels))
+        size = 1
+        while size < STRETCH:
+            step = min(size, STRETCH - size)
+            ranks, size = np.minimum(ranks[: len(ranks) - step], ranks[step:]), size + step
+        chosen = np.unique(ranks & np.int64((1 << 40) - 1))
+        features.append(mix((codes[part[chosen[:, None] + np.arange(WINDOW)]] * powers).sum(axis=1, dtype=np.uint64)))
+    return np.concatenate(features)
+
+
 def fingerprint(data: np.ndarray, order: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The chain of Bloom filters of one text, as rows of FILTER_BITS / 8 bytes."""
     if not len(data):
         return np.zeros((0, FILTER_BITS // 8), np.uint8)
-    data = _led_in(data)
-    levels = entropy_levels(data)
-    # Beyond both ends lie places that are never chosen, so stretches there are shorter.
-    ranks = np.full(len(levels) + 2 * (STRETCH - 1), np.iinfo(np.int64).max)
-    ranks[STRETCH - 1 : STRETCH - 1 + len(levels)] = (order[levels] << np.int64(40)) | np.arange(len(levels))
-    size = 1
-    while size < STRETCH:
-        step = min(size, STRETCH - size)
-        ranks, size = np.minimum(ranks[: len(ranks) - step], ranks[step:]), size + step
-    chosen = np.unique(ranks & np.int64((1 << 40) - 1))
-    powers = np.multiply.accumulate(np.full(WINDOW, codes[1] | np.uint64(1)))
-    features = mix((codes[data[chosen[:, None] + np.arange(WINDOW)]] * powers).sum(axis=1, dtype=np.uint64))
+    features = _selected(_led_in(data), order, codes)
     _, first = np.unique(features, return_index=True)
     features = features[np.sort(first)]
     filters = np.zeros((-(-len(features) // PER_FILTER), FILTER_BITS), np.uint8)
@@ -107,7 +130,7 @@ def fingerprint(data: np.ndarray, order: np.ndarray, codes: np.ndarray) -> np.nd
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Likeness from 0 to 1 of two chains: each filter of the shorter against its best match, averaged.
+    """Likeness from 0 to 1 of two chains: each filter of the shorter against its best match nearby, averaged.
 
     Overlap is normalised between what chance gives and all bits of the
     smaller filter. Two empty chains are alike, an empty and a full one not.
@@ -116,11 +139,15 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
         a, b = b, a
     if not len(a):
         return float(not len(b))
-    x, y = np.unpackbits(a, axis=1).astype(np.float32), np.unpackbits(b, axis=1).astype(np.float32)
-    size_x, size_y = x.sum(axis=1)[:, None], y.sum(axis=1)[None, :]
-    chance, most = size_x * size_y / FILTER_BITS, np.minimum(size_x, size_y)
-    best = ((x @ y.T - chance) / np.maximum(most - chance, 1)).clip(0, 1).max(axis=1)
-    return float(np.average(best, weights=size_x[:, 0]))
+    alike = bits = 0.0
+    for lo in range(0, len(a), BLOCK):
+        x = np.unpackbits(a[lo : lo + BLOCK], axis=1).astype(np.float32)
+        y = np.unpackbits(b[max(0, lo - BLOCK) : lo + 2 * BLOCK], axis=1).astype(np.float32)
+        size_x, size_y = x.sum(axis=1)[:, None], y.sum(axis=1)[None, :]
+        chance, most = size_x * size_y / FILTER_BITS, np.minimum(size_x, size_y)
+        best = ((x @ y.T - chance) / np.maximum(most - chance, 1)).clip(0, 1).max(axis=1)
+        alike, bits = alike + float(best @ size_x[:, 0]), bits + float(size_x.sum())
+    return alike / bits
 
 
 def _next_to_each(docs: DataFrame) -> DataFrame:
@@ -143,7 +170,7 @@ def _next_to_each(docs: DataFrame) -> DataFrame:
     own = docs.select("doc_id", "text", part.alias("part"), F.lit(False).alias("extra"), F.lit(False).alias("wrapped"))
     extra = docs.join(F.broadcast(places), "doc_id").select("doc_id", "text", "part", F.lit(True).alias("extra"), "wrapped")
     both = own.unionByName(extra)
-    return both.repartitionById(max(1, len(firsts)), F.col("part")).sortWithinPartitions("part", "extra", "doc_id")
+    return both.repartitionById(max(1, len(firsts)), F.col("part")).sortWithinPartitions("part", "extra", "doc_id", "text")
 
 
 def compare_with_edited(docs: DataFrame) -> DataFrame:
