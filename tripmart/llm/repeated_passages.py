@@ -13,7 +13,8 @@ Positions whose string is unique drop out as early as possible:
    in the corpus are settled: nothing in them repeats.
 2. Runs that are equal as a whole repeat as a whole.
 3. Only where equal anchors lie in different surroundings, at the edges of
-   copied passages, are single windows ranked at full length and compared.
+   copied passages, are single windows ranked at full length and compared,
+   each only with windows filed under the same anchor.
 """
 
 from __future__ import annotations
@@ -115,7 +116,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(data) < LENGTH:
                 continue
             _, ranks = _ranks(data, codes)
-            rows, places, copies = [], [], []
+            rows, places, copies, anchors = [], [], [], []
             for row in range(len(offsets) - 1):
                 for item in lists[first + row]:
                     start, count = divmod(item["run"], RUN)
@@ -123,14 +124,15 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         places.append(np.arange(start, start + count))
                         rows.append(np.full(count, row))
                         copies.append(np.full(count, min(item["copies"], 2)))
+                        anchors.append(np.full(count, item["anchor"]))
             if not rows:
                 continue
             row, place, copies = np.concatenate(rows), np.concatenate(places), np.concatenate(copies)
             at = place - before + offsets[row]
             key = batch.select(["doc_id", "text_key"]).take(pa.array(row + first))
             yield pa.RecordBatch.from_arrays(
-                [*key.columns, pa.array(place * RUN + 1), pa.array(ranks[at].view(np.int64)), pa.array(copies)],
-                names=["doc_id", "text_key", "run", "window", "copies"],
+                [*key.columns, pa.array(place * RUN + 1), pa.array(np.concatenate(anchors)), pa.array(ranks[at].view(np.int64)), pa.array(copies)],
+                names=["doc_id", "text_key", "run", "anchor", "window", "copies"],
             )
 
 
@@ -194,14 +196,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc_id", "text_key", "run")).alias("first")
     wholes = work.store(mixed.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), first), "wholes")
     copied = mixed.join(wholes.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"])
-    item = F.struct("run", "copies")
-    edges = _with_runs(texts, wholes.select("first.*", "copies"), item).dropDuplicates(["doc_id", "text_key"])
-    windows = work.store(edges.mapInArrow(_windows, f"{key}, window long, copies long"), "windows")
-    twice = work.store(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"), "twice")
+    item = F.struct("run", "copies", "anchor")
+    edges = _with_runs(texts, wholes.select("first.*", "copies", "anchor"), item).dropDuplicates(["doc_id", "text_key"])
+    windows = work.store(edges.mapInArrow(_windows, f"{key}, anchor long, window long, copies long"), "windows")
+    copies = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n"))
+    twice = work.store(copies.where("n > 1").select("anchor", "window"), "twice")
 
     parts = ["doc_id", "text_key", "run"]
     repeated = again.where("not mixed").select(*parts).unionByName(copied.select(*parts))
-    repeated = repeated.unionByName(windows.where("copies = 1").join(twice, "window").select(*parts))
+    repeated = repeated.unionByName(windows.where("copies = 1").join(twice, ["anchor", "window"]).select(*parts))
     repeated = work.store(repeated, "repeated")
     work.release("anchors", "again", "wholes", "windows", "twice")
 
