@@ -143,7 +143,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         chosen, weight = train(list(rows.features), rows.confirmed.to_numpy(bool), toxic / marked)
         return pd.DataFrame({"feature": np.r_[chosen, FEATURES, FEATURES + 1], "weight": weight})
 
-    trained = examples.groupBy("part").applyInPandas(train_part, "feature long, weight double")
+    # One task per classifier; hashing could put two into one.
+    trained = examples.repartitionById(CLASSIFIERS, F.col("part")).groupBy("part").applyInPandas(train_part, "feature long, weight double")
     means = trained.groupBy("feature").agg(F.sum("weight"), F.count("*")).orderBy(F.desc("feature")).collect()
     for feature, weight, _ in means:  # the bias, which every classifier has, comes first
         weights[feature] = weight / means[0][2]
