@@ -110,7 +110,8 @@ def _selected(data: np.ndarray, order: np.ndarray, codes: np.ndarray) -> np.ndar
         while size < STRETCH:
             step = min(size, STRETCH - size)
             ranks, size = np.minimum(ranks[: len(ranks) - step], ranks[step:]), size + step
-        chosen = np.unique(ranks & np.int64((1 << 40) - 1))
+        chosen = ranks & np.int64((1 << 40) - 1)  # in ascending order, as stretches move on
+        chosen = chosen[np.r_[True, chosen[1:] != chosen[:-1]]]
         features.append(mix((codes[part[chosen[:, None] + np.arange(WINDOW)]] * powers).sum(axis=1, dtype=np.uint64)))
     return np.concatenate(features)
 
