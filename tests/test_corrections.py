@@ -135,6 +135,16 @@ def test_same_payment_cancels_first(spark, sf0001):
     assert [r.payment_key for r in corrections.settle_reversals(four).collect()] == ["d"]
 
 
+def test_rows_without_a_reversal_are_not_shuffled(spark, sf0001):
+    fact = jobs.fact_trips(spark, sf0001).where("fare_amount > 0").repartition(5, "fat_key")
+
+    def tasks(df):
+        return {tuple(r.keys) for r in df.groupBy(F.spark_partition_id()).agg(F.sort_array(F.collect_list("fat_key")).alias("keys")).collect()}
+
+    assert len(tasks(fact)) == 5
+    assert tasks(corrections.settle_reversals(fact)) == tasks(fact)
+
+
 def test_corrected_fact_can_be_stored_again(spark, sf0001):
     store = jobs.new_store(spark, "settled")
     settled_fact = corrections.settle_reversals(jobs.fact_trips(spark, sf0001))

@@ -95,6 +95,9 @@ def replace_months(store: TableStore, batch: DataFrame, month_from: str, month_t
 
 AMOUNTS = (*MONEY_COLUMNS, "fee", "congestion_surcharge")
 
+# Most marks (one long each) of forms with charges and reversals that are broadcast.
+MAX_MARKS = 5_000_000
+
 
 def settle_reversals(fact: DataFrame) -> DataFrame:
     """Fact rows that remain once charges and their reversals cancel each other.
@@ -106,15 +109,20 @@ def settle_reversals(fact: DataFrame) -> DataFrame:
     reversals whose charge is missing, stay.
 
     Both rows of a pair share one form: the amounts times the sign of the first
-    that isn't zero. Grouping by it brings them together in a single shuffle.
+    that isn't zero. Hashes of the forms tell which ones hold charges as well as
+    reversals. Only their rows are shuffled whole; all others stay where they are.
     """
     amounts = {c: F.col(c) + F.lit(0.0) for c in AMOUNTS}  # -0.0 becomes 0.0
     sign = F.coalesce(*[F.when(c != 0, F.signum(c)) for c in amounts.values()], F.lit(0.0))
     other = [c for c in FACT_COLUMNS if c not in (*AMOUNTS, "fat_key", "payment_key", "created_at", "loaded_at")]
     form = {f"form_{c}": v * F.col("side") + F.lit(0.0) for c, v in amounts.items()}
     rows = fact.withColumn("side", sign)
+    rows = rows.withColumn("mark", F.when(F.col("side") != 0, F.xxhash64(*other, *form.values())))
+    sides = [F.bool_or(F.col("side") == side).alias(name) for side, name in ((1, "charged"), (-1, "reversed"))]
+    both = rows.where("mark is not null").groupBy("mark").agg(*sides).where("charged and reversed").select("mark")
+    both = broadcast_if_small(both, MAX_MARKS)
     group = [*other, *form]
-    open_rows = rows.where("side <> 0").withColumns(form).repartition(*group)
+    open_rows = rows.join(both, "mark", "left_semi").withColumns(form).repartition(*group)
 
     def count(side: int, by: list[str], where: Column = F.lit(True)) -> Column:
         return F.count_if((F.col("side") == side) & where).over(Window.partitionBy(*by))
@@ -129,4 +137,4 @@ def settle_reversals(fact: DataFrame) -> DataFrame:
         .withColumn("pairs_left", F.least(count(1, group, left), count(-1, group, left)))
         .where(left & (F.col("place_left") > F.col("pairs_left")))
     )
-    return settled.select(*fact.columns).unionByName(rows.where("side = 0").select(*fact.columns))
+    return settled.select(*fact.columns).unionByName(rows.join(both, "mark", "left_anti").select(*fact.columns))
