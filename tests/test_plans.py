@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripmart import jobs
 from tripmart.plans import reports
@@ -19,6 +20,21 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
+def test_staging_deals_trips_by_pickup_time(spark, sf0001):
+    """One shuffle removes repeats and leaves each task with a time range of its own."""
+    staged = stage_trips(jobs.read_table(spark, sf0001, jobs.YELLOW), jobs.read_table(spark, sf0001, jobs.GREEN), None)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan(staged), re.M)) == 1
+    task = F.spark_partition_id().alias("task")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranges = staged.groupBy(task).agg(F.min("pickup_datetime").alias("a"), F.max("pickup_datetime").alias("b")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranges = sorted((r.a, r.b) for r in ranges)
+    assert len(ranges) > 1
+    assert all(earlier[1] < later[0] for earlier, later in zip(ranges, ranges[1:]))
+
+
 REPORTS = [
     "trip_totals", "trips_by_month", "trips_by_weekday", "trips_by_vendor", "extra_by_service",
     "avg_duration_by_weekday", "avg_distance_by_quarter", "trips_by_payment", "avg_amount_by_ratecode",
