@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart import jobs
 from tripmart.plans import reports
+from tripmart.plans.analysis import repeated_rows
 from tripmart.plans.staging import stage_trips
 from tripmart.plans.star import fact_trips
 
@@ -35,6 +36,13 @@ def test_staging_deals_trips_by_pickup_time(spark, sf0001):
     assert all(earlier[1] < later[0] for earlier, later in zip(ranges, ranges[1:]))
 
 
+def test_repeats_are_brought_together_before_they_are_counted(spark, sf0001):
+    steps = plan(repeated_rows({"green": jobs.read_table(spark, sf0001, jobs.GREEN)}).select("feed", "max_copies"))
+    tree = steps.split("(1) Scan")[0].splitlines()
+    first_exchange = max(n for n, line in enumerate(tree) if "Exchange" in line)
+    assert not any("Aggregate" in line for line in tree[first_exchange:])
+
+
 REPORTS = [
     "trip_totals", "trips_by_month", "trips_by_weekday", "trips_by_vendor", "extra_by_service",
     "avg_duration_by_weekday", "avg_distance_by_quarter", "trips_by_payment", "avg_amount_by_ratecode",
