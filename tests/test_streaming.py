@@ -10,9 +10,11 @@ from tripmart.plans.build import run_timestamp
 from tripmart.plans.staging import stage_trips
 from tripmart.streaming.staging_stream import (
     StreamPaths,
+    append_new_staged_rows,
     monthly_counts_table,
     run_bronze_counts_stream,
     run_staging_stream,
+    stage_micro_batch,
     staged_stream_table,
 )
 
@@ -93,3 +95,14 @@ def test_bronze_counts_stream(spark, sf0001, scratch):
     assert row.rows == raw.count()
     assert row.null_vendor_rows == raw.where("VendorID IS NULL").count()
     assert row.null_pickup_rows == raw.where("tpep_pickup_datetime IS NULL").count()
+
+
+def test_micro_batches_are_compared_within_their_feed(spark, scratch, sf0001):
+    """Rows of two feeds never match, so earlier rows of another feed aren't read: here, the same rows count as new."""
+    raw = spark.read.parquet(os.path.join(sf0001, "green_trips.parquet"))
+    paths, ts = StreamPaths.under(scratch), run_timestamp()
+    for tag in ("green-000000000000", "green-000000000001", "yellow-000000000000"):
+        append_new_staged_rows(spark, stage_micro_batch(raw, "green", ts), tag, paths, ts)
+    staged = {r.batch: r["count"] for r in spark.read.parquet(paths.staged).groupBy("batch").count().collect()}
+    distinct = stage_micro_batch(raw, "green", ts).distinct().count()
+    assert staged == {"green-000000000000": distinct, "yellow-000000000000": distinct}

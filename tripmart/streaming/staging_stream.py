@@ -32,7 +32,7 @@ from tripmart.plans.build import run_timestamp
 from tripmart.plans.staging import GREEN, STAGED_TRIP_COLUMNS, YELLOW, conform_feed, derive_trip_columns, filter_min_year
 from tripmart.sources import fs
 from tripmart.sources.readers import col_ci
-from tripmart.sources.store import PARQUET_OPTIONS, TableStore
+from tripmart.sources.store import PARQUET_OPTIONS, TableStore, open_partition_files
 
 FEEDS = {"yellow": YELLOW, "green": GREEN}
 MONTH = "pickup_month"
@@ -80,42 +80,48 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def stage_micro_batch(raw: DataFrame, feed: str, run_ts) -> DataFrame:
-    """Conformed, filtered, deduplicated rows of one micro-batch of one feed."""
-    return filter_min_year(conform_feed(raw, FEEDS[feed])).distinct()
+    """Conformed, filtered rows of one micro-batch of one feed, repeats included."""
+    return filter_min_year(conform_feed(raw, FEEDS[feed]))
 
 
 def append_new_staged_rows(
     spark: SparkSession, conformed: DataFrame, batch_tag: str, paths: StreamPaths, run_ts
 ) -> list[str]:
-    """Write the micro-batch's rows not staged before; return the months touched.
+    """Write the micro-batch's distinct rows not staged before; return the months touched.
 
     ``batch_tag`` names the micro-batch (feed and batch id); its own earlier
     output, if a replay left any, is excluded from the comparison. Rows of
-    the two feeds differ in ``service_id``, so they never match each other.
+    the two feeds differ in ``service_id`` and never match each other, so only
+    earlier micro-batches of the same feed are read.
     """
     conformed = conformed.withColumn(MONTH, F.date_format("pickup_datetime", "yyyy-MM"))
     months = [r[0] for r in conformed.select(MONTH).distinct().collect()]
     if not months:
         return []
     stored = _stored(spark, paths.staged)
-    new = conformed
+    # As in staging, ranges of the pickup time serve the deduplication and the write by month.
+    conformed = new = conformed.repartitionByRange("pickup_datetime").distinct()
+    earlier = None
     if stored is not None:
-        earlier = stored.where(F.col(MONTH).isin(months) & (F.col(BATCH) != F.lit(batch_tag)))
+        same_feed = F.col(BATCH).startswith(batch_tag.rsplit("-", 1)[0] + "-")
+        earlier = stored.where(F.col(MONTH).isin(months) & same_feed & (F.col(BATCH) != F.lit(batch_tag)))
+    if earlier is not None and not earlier.isEmpty():
         same = [conformed[c].eqNullSafe(earlier[c]) for c in CONFORMED]
         cond = same[0]
         for s in same[1:]:
             cond = cond & s
         new = conformed.join(earlier.select(*CONFORMED), cond, "left_anti")
+        new = new.hint("rebalance", F.col(MONTH))
     staged = derive_trip_columns(new, run_ts).withColumn(MONTH, F.date_format("pickup_datetime", "yyyy-MM"))
-    (
-        staged.withColumn(BATCH, F.lit(batch_tag))
-        .hint("rebalance", F.col(MONTH))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**PARQUET_OPTIONS)
-        .partitionBy(MONTH, BATCH)
-        .parquet(paths.staged)
-    )
+    with open_partition_files(spark):
+        (
+            staged.withColumn(BATCH, F.lit(batch_tag))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**PARQUET_OPTIONS)
+            .partitionBy(MONTH, BATCH)
+            .parquet(paths.staged)
+        )
     return months
 
 
