@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart import jobs
+from tripmart.operators import relational
 from tripmart.sources import listing
+from tripmart.sources import store as store_module
 from tripmart.sources.export import export_partitioned
 from tripmart.sources.readers import load_parquet_files, union_drifting
 from tripmart.sources.store import TableStore, new_store
@@ -234,6 +236,20 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, scratch):
     assert _stored(store) == want
 
 
+def test_upsert_shuffles_only_rows_that_may_share_a_key(spark, scratch, monkeypatch):
+    store, batch, want = _parted(spark, scratch)
+    compared = []
+
+    def rows_without_keys(target, batch, key):
+        compared.extend(r.k for r in target.collect())
+        return relational.rows_without_keys(target, batch, key)
+
+    monkeypatch.setattr(store_module, "rows_without_keys", rows_without_keys)
+    store.upsert(batch, "silver", "t", "k", "m", (F.ascii("k"),))
+    assert compared == ["b", "b"]
+    assert _stored(store) == want
+
+
 @pytest.mark.parametrize("lost", [False, True])
 def test_upsert_stopped_while_inserting_is_finished_by_the_next(spark, scratch, monkeypatch, lost):
     store, batch, want = _parted(spark, scratch)
