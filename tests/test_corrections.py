@@ -3,6 +3,7 @@
 import collections
 import os
 
+import pytest
 from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tripmart.plans.build import run_timestamp, store_silver
 from tripmart.plans.staging import stage_zones
 from tripmart.plans.star import FACT_COLUMNS, Star
 from tripmart.plans.star_sql import FACT_TRIPS_WITHOUT_AUDIT
+from tripmart.sources import store as store_module
 
 AUDIT = ("created_at", "loaded_at")
 IN_FORCE = """
@@ -33,6 +35,21 @@ def test_fact_after_a_zone_update_equals_a_rebuild(spark, sf001):
     assert_same_rows(rows_of_spark(jobs.apply_zone_lookup_update(spark, sf001)), want)
 
 
+@pytest.mark.parametrize("job", ["apply_zone_lookup_update"])
+def test_corrections_store_the_fact_without_shuffling_it(spark, sf0001, monkeypatch, job):
+    jobs.star(spark, sf0001)
+    write, shuffled = store_module._write, []
+
+    def watched(df, folder, partition_by, clustered=False):
+        if "/silver/fat_trips/" in folder:
+            shuffled.append(not clustered)
+        write(df, folder, partition_by, clustered)
+
+    monkeypatch.setattr(store_module, "_write", watched)
+    getattr(jobs, job)(spark, sf0001)
+    assert shuffled == [False]
+
+
 def test_zone_update_applied_twice_changes_nothing(spark, sf0001):
     star = jobs.star(spark, sf0001)
     staged = jobs.star_store(spark, sf0001).read("staging", "stg_taxi_trips")

@@ -40,7 +40,8 @@ def apply_zone_update(
     Facts keep everything but the zone keys that the update changes. Staged
     trips whose zones become known are added. Both zone dimensions are
     upserted, and contradictory lookup rows are stored as ``quarantined_zones``.
-    The fact itself is not shuffled: the changed keys are few and broadcast.
+    The fact itself is not shuffled: the changed keys are few and broadcast, and
+    a fact read month by month is stored by month again as it comes.
     """
     old = stage_zones(zones, run_ts)
     current, aside = lookup_in_force(old, stage_zones(update, run_ts))
@@ -69,7 +70,8 @@ def apply_zone_update(
         missing = missing.join(broadcast_if_small(new), f"{side}_location_id", "left")
     missing = missing.where("pu_new or do_new").drop("pu_new", "do_new")
     added = fact_trips(missing, dims, run_ts, star.dim_rows)
-    return store_silver(store, fact.select(*FACT_COLUMNS).unionByName(added), "fat_trips", incremental=False)
+    fact = fact.select(*FACT_COLUMNS).unionByName(added)
+    return store_silver(store, fact, "fat_trips", incremental=False, clustered=star.fact_by_month is not None)
 
 
 def replace_months(store: TableStore, batch: DataFrame, month_from: str, month_to: str, service_id: int = YELLOW_SERVICE_ID) -> DataFrame:
