@@ -35,7 +35,7 @@ def test_fact_after_a_zone_update_equals_a_rebuild(spark, sf001):
     assert_same_rows(rows_of_spark(jobs.apply_zone_lookup_update(spark, sf001)), want)
 
 
-@pytest.mark.parametrize("job", ["apply_zone_lookup_update"])
+@pytest.mark.parametrize("job", ["apply_zone_lookup_update", "replace_republished_months"])
 def test_corrections_store_the_fact_without_shuffling_it(spark, sf0001, monkeypatch, job):
     jobs.star(spark, sf0001)
     write, shuffled = store_module._write, []
