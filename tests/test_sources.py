@@ -236,6 +236,13 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, scratch):
     assert _stored(store) == want
 
 
+def test_upserted_partitions_are_compressed_like_full_writes(spark, scratch):
+    store, batch, want = _parted(spark, scratch)
+    store.upsert(batch, "silver", "t", "k", "m")
+    stored = _files(os.path.join(scratch, "store", "silver"))
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in stored} == {"ZSTD"}
+
+
 def test_upsert_shuffles_only_rows_that_may_share_a_key(spark, scratch, monkeypatch):
     store, batch, want = _parted(spark, scratch)
     compared = []
