@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart import jobs
 from tripmart.operators import relational
+from tripmart.sources import export as export_module
 from tripmart.sources import listing
 from tripmart.sources import store as store_module
 from tripmart.sources.export import export_partitioned
@@ -200,6 +201,29 @@ def test_export_writes_zstd_in_bounded_row_groups(spark, scratch):
     assert meta.row_group(0).column(0).compression == "ZSTD"
 
 
+def test_export_moves_only_rows_that_lie_apart_from_their_month(spark, scratch, monkeypatch):
+    monkeypatch.setattr(export_module, "FILE_ROWS", 3)
+    days = [[(1, 5), (1, 6), (1, 6), (1, 7), (2, 1)], [(2, 1), (2, 2), (2, 3), (1, 8), (None, None)]]
+    source, path = os.path.join(scratch, "source"), os.path.join(scratch, "export")
+    for file in days:
+        rows = [(dt.datetime(2023, m, d) if m else None,) for m, d in file]
+        spark.createDataFrame(rows, "ts timestamp_ntz").coalesce(1).write.mode("append").parquet(source)
+    moved = []
+    stored = spark.read.parquet(source)
+    hint = type(stored).hint
+
+    def watched(df, name, *by):
+        moved.extend(r.ts for r in df.collect())
+        return hint(df, name, *by)
+
+    monkeypatch.setattr(type(stored), "hint", watched)
+    export_partitioned(stored, path, ts="ts", from_files=True)
+    assert sorted(map(str, moved)) == ["2023-01-08 00:00:00", "2023-02-01 00:00:00", "None"]
+    back = sorted((str(r.ts), r.year, r.month) for r in spark.read.parquet(path).collect())
+    want = [(str(dt.datetime(2023, m, d)), 2023, m) if m else ("None", None, None) for file in days for m, d in file]
+    assert back == sorted(want)
+
+
 def test_exported_trips_read_back_whole(spark, sf001):
     back = jobs.export_trips_partitioned(spark, sf001)
     y = spark.read.parquet(os.path.join(sf001, "yellow_trips.parquet"))

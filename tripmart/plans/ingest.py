@@ -116,7 +116,7 @@ def ingest_trip_feed(
     bronze = with_retries(load)
     exports = None
     if export_root:
-        exports = export_partitioned(bronze, fs.join(export_root, table), ts=col_ci(bronze, pickup))
+        exports = export_partitioned(bronze, fs.join(export_root, table), ts=col_ci(bronze, pickup), from_files=True)
     profile = run_small(table_profile(bronze, "bronze", table))
     log.info("loaded %s from %d files: %s", table, len(files), profile.first())
     return Ingested(
