@@ -249,21 +249,45 @@ def _files(root):
     return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
 
 
+def _files_read(store):
+    return set(store.read("silver", "t").inputFiles())
+
+
 def test_upsert_rewrites_only_the_touched_partitions(spark, scratch):
     store, batch, want = _parted(spark, scratch)
-    before = _files(os.path.join(scratch, "store", "silver"))
+    before = _files_read(store)
     store.upsert(batch, "silver", "t", "k", "m")
     assert _stored(store) == want
-    gone = before - _files(os.path.join(scratch, "store", "silver"))
+    gone = before - _files_read(store)
     assert gone == {f for f in before if "m=2023-01" in f}
     store.upsert(batch, "silver", "t", "k", "m")
     assert _stored(store) == want
 
 
+def test_upsert_writes_each_row_once(spark, scratch):
+    store, batch, want = _parted(spark, scratch)
+    before = _files(scratch)
+    store.upsert(batch, "silver", "t", "k", "m")
+    new = _files(scratch) - before
+    assert sum(pq.ParquetFile(f).metadata.num_rows for f in new) == 3  # a, b and d; c lies in a month without new rows
+    assert _stored(store) == want
+
+
+def test_upserted_tables_outlive_a_catalog_that_forgets_them(spark, scratch):
+    store, batch, want = _parted(spark, scratch)
+    store.upsert(batch, "silver", "t", "k", "m")
+    again = spark.createDataFrame([("a", "2023-01", 10), ("e", "a:b c", 5)], "k string, m string, v int")
+    store.upsert(again, "silver", "t", "k", "m")
+    want = sorted([("a", 10, "2023-01"), ("e", 5, "a:b c"), *want[1:]])
+    assert _stored(store) == want
+    later = TableStore(spark, os.path.join(scratch, "store"), database=f"{store.database}_later")
+    assert _stored(later) == want
+
+
 def test_upserted_partitions_are_compressed_like_full_writes(spark, scratch):
     store, batch, want = _parted(spark, scratch)
     store.upsert(batch, "silver", "t", "k", "m")
-    stored = _files(os.path.join(scratch, "store", "silver"))
+    stored = _files(os.path.join(scratch, "store"))
     assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in stored} == {"ZSTD"}
 
 
